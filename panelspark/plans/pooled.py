@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelspark.operators import changes, linear, panel
+from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY
 from panelspark.plans import common
+from panelspark.session import job_path
+from panelspark.sources import files
 
 CAUSE = common.CHRONIC_RESPIRATORY
-BACKTEST_YEARS = (2006, 2014)
+BACKTEST_FIRST, BACKTEST_LAST = 2006, 2014
 HORIZON = 4
+LAGS = common.POOLED_25_LAGS["k"]
 
 
 def _setup(spark: SparkSession, data_dir: str):
@@ -26,10 +31,83 @@ def _setup(spark: SparkSession, data_dir: str):
     return comp, model
 
 
+def lag_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 25-year window of the panel with the next year's rate as label."""
+    return panel.lag_examples(common.cause_panel(spark, data_dir, CAUSE), LAGS)
+
+
+def rolling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest windows: the 25 years before each label year 2006-2014."""
+    comp = common.complete(spark, data_dir, CAUSE)
+    return panel.rolling_examples(comp, BACKTEST_FIRST, BACKTEST_LAST, LAGS)
+
+
+def trailing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 25 yearly rates of every county that has all of them."""
+    return panel.trailing_values(common.cause_panel(spark, data_dir, CAUSE), LAGS)
+
+
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted pooled model as a one-row table."""
+    """The fitted pooled model as a one-row table, stored and read back."""
+    _, model = _setup(spark, data_dir)
+    path = job_path(spark, "linear_fit", "model")
+    files.save_table(model.to_frame(spark), path)
+    return files.load_table(spark, path, linear.MODEL_SCHEMA)
+
+
+def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the pooled model and load it back in a separate read."""
+    _, model = _setup(spark, data_dir)
+    path = job_path(spark, "model_save_load", "model")
+    files.save_table(model.to_frame(spark), path)
+    loaded = linear.LinearModel.from_frame(files.load_table(spark, path, linear.MODEL_SCHEMA))
+    if loaded != model:
+        raise AssertionError("the stored model differs from the fitted one")
+    return loaded.to_frame(spark)
+
+
+def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every 25-lag example of the panel."""
     _, model = _setup(spark, data_dir)
-    return model.to_frame(spark)
+    ex = lag_examples(spark, data_dir)
+    return linear.predict(ex, model).select(ENTITY, "year", "label", "predicted")
+
+
+def _backtest(comp: DataFrame, model: linear.LinearModel) -> DataFrame:
+    ex = panel.rolling_examples(comp, BACKTEST_FIRST, BACKTEST_LAST, LAGS)
+    return linear.predict(ex, model).select(ENTITY, "year", F.col("label").alias("actual"),
+                                            "predicted")
+
+
+def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step forecasts for 2006-2014 from actual lags, never refitted."""
+    comp, model = _setup(spark, data_dir)
+    return _backtest(comp, model)
+
+
+def mse_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training MSE of the pooled model over its training examples."""
+    comp, model = _setup(spark, data_dir)
+    ex = linear.predict(common.training_examples(comp, 2005, LAGS), model)
+    return linear.mse(ex, "label", "predicted")
+
+
+def mse_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest MSE per year 2006-2014."""
+    comp, model = _setup(spark, data_dir)
+    return linear.mse(_backtest(comp, model), "actual", "predicted", ["year"])
+
+
+def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete series extended to 2018, forecasts fed back as lags."""
+    comp, model = _setup(spark, data_dir)
+    return linear.forecast_rows(comp, model, HORIZON)
+
+
+def append_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete series with its 2015 forecast appended."""
+    comp, model = _setup(spark, data_dir)
+    return linear.append_forecast(comp, model, 1)
 
 
 def forecast_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +129,131 @@ def extreme_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def nth_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second smallest and second largest predicted change."""
     return changes.nth_extremes(extreme_entities(spark, data_dir), 2)
+
+
+def select_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extended 1980-2018 series of the counties at either end of the change ranking."""
+    comp, model = _setup(spark, data_dir)
+    picks = changes.extreme_entities(linear.forecast_change(comp, model), k=2)
+    return changes.keep_entities(linear.forecast_rows(comp, model, HORIZON), picks)
+
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField(ENTITY, T.LongType()),
+])
+
+
+def write_entity_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One `year,value` report per selected county, read back."""
+    rows = select_ranked(spark, data_dir)
+    path = job_path(spark, "write_entity_reports", "reports")
+    files.write_entity_reports(rows, path, ENTITY, "year", ["year", "value"], header=False)
+    back = files.read_entity_reports(spark, path, REPORT_SCHEMA, header=False)
+    return back.select(ENTITY, "year", "value")
+
+
+def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest predictions stored as one headerless folder per year, read back."""
+    comp, model = _setup(spark, data_dir)
+    path = job_path(spark, "write_predictions", "predictions")
+    files.write_predictions(_backtest(comp, model), path)
+    return files.union_periods(spark, path)
+
+
+def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All yearly prediction folders read back as one table tagged by year."""
+    comp, model = _setup(spark, data_dir)
+    path = job_path(spark, "union_periods", "predictions")
+    files.write_predictions(_backtest(comp, model), path)
+    return files.union_periods(spark, path)
+
+
+def _fit_with_mse(spark: SparkSession, data_dir: str, cause: int, preset: dict,
+                  start_year: int | None = None):
+    comp = common.complete(spark, data_dir, cause)
+    k = preset["k"]
+    ex = panel.examples_at(comp, preset["label_year"], k, start_year=start_year)
+    g = gram_stats(ex, k)
+    w, t = linear.descend(g, preset["iterations"], preset["step"])
+    return w, t, g
+
+
+FIT_SCHEMA = T.StructType([
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("iterations_run", T.IntegerType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("mse", T.DoubleType()),
+])
+
+
+def pooled_five_lag_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancer rates 2006-2010 predicting 2011; the model is stored, with its training MSE."""
+    w, t, g = _fit_with_mse(spark, data_dir, common.NEOPLASMS, common.POOLED_5_LAGS)
+    row = ([float(v) for v in w], t, g.n, linear.training_mse(g, w))
+    df = spark.createDataFrame([row], FIT_SCHEMA)
+    path = job_path(spark, "pooled_five_lag_fit", "model")
+    files.save_table(df, path)
+    return files.load_table(spark, path, FIT_SCHEMA)
+
+
+STATUS_SCHEMA = T.StructType([
+    T.StructField("status", T.StringType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("n", T.LongType()),
+    T.StructField("mse", T.DoubleType()),
+])
+
+
+def pooled_full_history_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancer rates 1981-2013 predicting 2014 with step 10; divergence is reported."""
+    preset = common.POOLED_FULL_HISTORY
+    comp = common.complete(spark, data_dir, common.NEOPLASMS)
+    ex = panel.examples_at(comp, preset["label_year"], preset["k"], start_year=1981)
+    g = gram_stats(ex, preset["k"])
+    try:
+        w, _ = linear.descend(g, preset["iterations"], preset["step"])
+        row = ("ok", [float(v) for v in w], g.n, linear.training_mse(g, w))
+    except linear.DivergedError:
+        row = ("diverged", None, g.n, None)
+    return spark.createDataFrame([row], STATUS_SCHEMA)
+
+
+JOB_REPORT_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("is_forecast", T.BooleanType()),
+    T.StructField("backtest", T.DoubleType()),
+    T.StructField(ENTITY, T.LongType()),
+])
+
+
+def pooled_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole pooled study in one job.
+
+    Fits and stores the model, writes yearly backtest folders and the backtest
+    error per year, forecasts to 2018, ranks the predicted changes and writes
+    one report per county at rank 2 from either end. Returns the reports.
+    """
+    root = job_path(spark, "pooled_forecast_job")
+    comp = common.complete(spark, data_dir, CAUSE).checkpoint()
+    model = common.fit_pooled(comp, **common.POOLED_25_LAGS)
+    files.save_table(model.to_frame(spark), f"{root}/model")
+
+    backtest = _backtest(comp, model)
+    files.write_predictions(backtest, f"{root}/predictions")
+    files.save_table(linear.mse(backtest, "actual", "predicted", ["year"]), f"{root}/mse_by_year")
+
+    fc = linear.forecast_rows(comp, model, HORIZON)
+    ranked = changes.extreme_entities(linear.forecast_change(comp, model), k=2)
+    picks = changes.nth_extremes(ranked, 2)
+    chosen = changes.keep_entities(fc, picks)
+    report = chosen.join(backtest.select(ENTITY, "year", F.col("predicted").alias("backtest")),
+                         [ENTITY, "year"], "left")
+    files.write_entity_reports(report, f"{root}/reports", ENTITY, "year",
+                               ["year", "value", "is_forecast", "backtest"], header=False)
+    back = files.read_entity_reports(spark, f"{root}/reports", JOB_REPORT_SCHEMA, header=False)
+    return back.select(ENTITY, "year", "value", "is_forecast", "backtest")
+
+
