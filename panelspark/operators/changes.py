@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from panelspark.operators.panel import ENTITY
 from panelspark.operators.ranking import ends, global_rank
 
-ASC = [F.col("change").asc(), F.col(ENTITY).asc()]
-DESC = [F.col("change").desc(), F.col(ENTITY).desc()]
+
+
+def _asc():
+    return [F.col("change").asc(), F.col(ENTITY).asc()]
+
+
+def _desc():
+    return [F.col("change").desc(), F.col(ENTITY).desc()]
 
 
 def sort_by_change(changes: DataFrame) -> DataFrame:
     """All rows with `change_rank` 1..n by change ascending, ties by entity, in that order."""
-    ranked = global_rank(changes, ASC, "change_rank")
+    ranked = global_rank(changes, _asc(), "change_rank")
     return ranked.select("change_rank", ENTITY, "last_value", "predicted", "change") \
                  .orderBy("change_rank")
 
 
 def extreme_entities(changes: DataFrame, k: int = 2) -> DataFrame:
     """The k smallest and k largest changes ('smallest' and 'largest', rank 1 most extreme)."""
-    picked = ends(changes, ASC, DESC, k, "smallest", "largest")
+    picked = ends(changes, _asc(), _desc(), k, "smallest", "largest")
     return picked.select("side", "rank", ENTITY, "last_value", "predicted", "change")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.operators import feed, panel, summaries
 from panelspark.plans import common
 from panelspark.session import job_path
+from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
 from panelspark.sources import files, tables
 
 CURRENT_COLUMNS = ["location_id", "cause_id", "sex_id", "year_id", "location_name", "fips",
@@ -114,3 +115,103 @@ def split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_path(spark, "split_by_key", "by_cause")
     tables.mortality(spark, data_dir).write.mode("overwrite").partitionBy("cause_id").parquet(path)
     return spark.read.schema(tables.MORTALITY_SCHEMA).parquet(path).select(*feed.FEED_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the feed jobs; see panelspark.plans.reference_sql.
+MORTALITY_CURRENT_SQL = f"""WITH {CURRENT_CTE}
+SELECT * FROM cur"""
+
+DEDUPE_FIRST_SQL = """SELECT location_id, cause_id, sex_id, year_id, location_name, fips, cause_name,
+       sex, mx, lower, upper, timezone('UTC', loaded_at) AS loaded_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY location_id, cause_id, sex_id, year_id
+        ORDER BY loaded_at, mx NULLS LAST, lower NULLS LAST, upper NULLS LAST,
+                 location_name, fips, cause_name, sex) AS rn
+      FROM mortality)
+WHERE rn = 1"""
+
+REASON_SQL = """CASE WHEN mx IS NULL THEN 'null_rate'
+     WHEN mx < 0 THEN 'negative_rate'
+     WHEN cause_id NOT IN (SELECT cause_id FROM causes) THEN 'unknown_cause'
+     WHEN year_id NOT BETWEEN 1980 AND 2014 THEN 'bad_year'
+     WHEN sex_id NOT IN (1, 2, 3) THEN 'bad_sex'
+     WHEN lower IS NOT NULL AND upper IS NOT NULL AND lower > upper THEN 'bounds_swapped'
+END"""
+
+FEED_SELECT_SQL = """location_id, location_name, fips, cause_id, cause_name, sex_id, sex, year_id,
+       mx, lower, upper, timezone('UTC', loaded_at) AS loaded_at"""
+
+INGEST_MORTALITY_SQL = f"""SELECT {FEED_SELECT_SQL}
+FROM (SELECT *, {REASON_SQL} AS reason FROM mortality) WHERE reason IS NULL"""
+
+QUARANTINE_MORTALITY_SQL = f"""SELECT {FEED_SELECT_SQL}, reason
+FROM (SELECT *, {REASON_SQL} AS reason FROM mortality) WHERE reason IS NOT NULL"""
+
+SPLIT_BY_KEY_SQL = f"SELECT {FEED_SELECT_SQL} FROM mortality"
+
+REVISION_AUDIT_SQL = f"""WITH {CURRENT_CTE},
+first AS ({DEDUPE_FIRST_SQL}),
+g AS (SELECT location_id, cause_id, sex_id, year_id, count(DISTINCT loaded_at) AS loads,
+             timezone('UTC', min(loaded_at)) AS first_loaded,
+             timezone('UTC', max(loaded_at)) AS last_loaded
+      FROM mortality GROUP BY ALL HAVING count(DISTINCT loaded_at) >= 2)
+SELECT g.location_id, g.cause_id, g.sex_id, g.year_id, g.loads, f.mx AS first_mx,
+       c.mx AS current_mx, g.first_loaded, g.last_loaded
+FROM g JOIN first f USING (location_id, cause_id, sex_id, year_id)
+       JOIN cur c USING (location_id, cause_id, sex_id, year_id)"""
+
+LATE_ARRIVALS_SQL = """WITH k AS (SELECT location_id, cause_id, sex_id, year_id,
+                  timezone('UTC', min(loaded_at)) AS arrived FROM mortality GROUP BY ALL),
+l AS (SELECT location_id, min(arrived) AS first_load FROM k GROUP BY ALL)
+SELECT k.location_id, l.first_load, count(*) AS late_keys, max(k.arrived) AS last_late
+FROM k JOIN l USING (location_id)
+WHERE k.arrived >= l.first_load + INTERVAL 720 HOUR
+GROUP BY k.location_id, l.first_load"""
+
+CAUSE_YEAR_SUMMARY_SQL = f"""WITH {CURRENT_CTE},
+v AS (SELECT * FROM cur WHERE mx IS NOT NULL AND mx >= 0)
+SELECT cause_id, sex_id, year_id,
+       count(*) FILTER (WHERE location_id <> 1) AS counties,
+       avg(mx) FILTER (WHERE location_id <> 1) AS mean_mx,
+       min(mx) FILTER (WHERE location_id <> 1) AS min_mx,
+       max(mx) FILTER (WHERE location_id <> 1) AS max_mx,
+       max(mx) FILTER (WHERE location_id = 1) AS national_mx
+FROM v GROUP BY cause_id, sex_id, year_id"""
+
+PANEL_QUALITY_REPORT_SQL = f"""WITH {CURRENT_CTE},
+r AS (SELECT * FROM cur WHERE sex_id = 3 AND year_id BETWEEN 1980 AND 2014),
+pl AS (SELECT cause_id, location_id,
+              count(*) FILTER (WHERE mx IS NULL OR mx < 0) AS invalid,
+              count(*) FILTER (WHERE mx >= 0) AS n,
+              min(year_id) FILTER (WHERE mx >= 0) AS y0, max(year_id) FILTER (WHERE mx >= 0) AS y1,
+              min(mx) FILTER (WHERE mx >= 0) AS v0, max(mx) FILTER (WHERE mx >= 0) AS v1
+       FROM r GROUP BY ALL)
+SELECT cause_id, sum(invalid)::BIGINT AS invalid,
+       count(*) FILTER (WHERE n > 0) AS counties,
+       count(*) FILTER (WHERE n = 35) AS complete,
+       count(*) FILTER (WHERE n > 0 AND y1 - y0 + 1 > n) AS with_gap,
+       count(*) FILTER (WHERE n > 0 AND y0 > 1980) AS late_start,
+       count(*) FILTER (WHERE n = 35 AND v0 = v1) AS constant
+FROM pl GROUP BY cause_id"""
+
+COUNTY_TREND_SQL = f"""WITH {CURRENT_CTE}
+SELECT location_id, cause_id, count(*)::INTEGER AS n_years, avg(mx) AS mean_mx,
+       regr_slope(mx, year_id) AS slope
+FROM cur WHERE sex_id = 3 AND year_id BETWEEN 1980 AND 2014 AND mx IS NOT NULL AND mx >= 0
+GROUP BY location_id, cause_id HAVING count(*) >= 2"""
+
+PIVOT_PERIODS_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1103)}
+SELECT location_id, """ + ", ".join(
+    f'max(value) FILTER (WHERE year = {y}) AS "{y}"' for y in range(1980, 2015)) + """
+FROM p GROUP BY location_id"""
+
+UNPIVOT_PERIODS_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1103)}
+SELECT location_id, year, value FROM p"""
+
+FILTER_ENTITIES_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1103)}
+SELECT location_id, year AS year_id, value FROM p
+WHERE location_id IN (SELECT location_id FROM mortality WHERE location_name = 'Cañada County')"""
+
+SPLIT_BY_TIME_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1303)}, {complete_cte()}
+SELECT location_id, year, value, CASE WHEN year <= 2005 THEN 'train' ELSE 'test' END AS part
+FROM p WHERE location_id IN (SELECT location_id FROM c)"""

@@ -16,6 +16,7 @@ from panelspark.operators import changes, linear, panel
 from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY
 from panelspark.plans import common
+from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
 from panelspark.session import job_path
 from panelspark.sources import files
 
@@ -257,3 +258,25 @@ def pooled_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(ENTITY, "year", "value", "is_forecast", "backtest")
 
 
+
+
+# Reference SQL (DuckDB) of the panel-shaping jobs; see panelspark.plans.reference_sql.
+LAG_EXAMPLES_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1103)},
+w AS (SELECT location_id, year, value AS label,
+             list(value) OVER (PARTITION BY location_id ORDER BY year
+                               RANGE BETWEEN 25 PRECEDING AND 1 PRECEDING) AS features
+      FROM p)
+SELECT location_id, year, label, features FROM w WHERE len(features) = 25"""
+
+ROLLING_EXAMPLES_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1103)}, {complete_cte()},
+w AS (SELECT location_id, year, value AS label,
+             list(value) OVER (PARTITION BY location_id ORDER BY year
+                               RANGE BETWEEN 25 PRECEDING AND 1 PRECEDING) AS features
+      FROM p WHERE location_id IN (SELECT location_id FROM c))
+SELECT location_id, year, label, features FROM w WHERE year BETWEEN 2006 AND 2014"""
+
+TRAILING_VALUES_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1103)}
+SELECT location_id, list(value ORDER BY year) AS series,
+       max(value) FILTER (WHERE year = 2014) AS last_value
+FROM p WHERE year BETWEEN 1990 AND 2014
+GROUP BY location_id HAVING count(*) = 25"""

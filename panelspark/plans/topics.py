@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import correlation
+from panelspark.plans.reference_sql import code_text_sql, finite_sql, pearson_select
 from panelspark.session import job_path
 from panelspark.sources import files, tables
 from panelspark.sources.text import read_numeric_matrix
@@ -87,3 +88,37 @@ def scan_numeric(spark: SparkSession, matrix_path: str, skip_lines: int = 3) ->
 
 def work_path(spark: SparkSession, name: str) -> str:
     return job_path(spark, name)
+
+
+# Reference SQL (DuckDB) of the correlation jobs; see panelspark.plans.reference_sql.
+CORRELATE_PAIR_SQL = f"""SELECT {pearson_select('pct_uninsured', 'self_harm_mx')}
+FROM county_profiles
+WHERE {finite_sql('pct_uninsured')} AND {finite_sql('self_harm_mx')}"""
+
+CORRELATE_FEATURES_SQL = f"""WITH cells AS (
+  SELECT cardio_mx AS y, unnest(topic_weights) AS x,
+         unnest(generate_series(1, len(topic_weights))) AS topic_id
+  FROM county_profiles WHERE topic_weights IS NOT NULL),
+s AS (SELECT topic_id, {pearson_select('x', 'y')} FROM cells
+      WHERE {finite_sql('x')} AND {finite_sql('y')} AND topic_id <= 2000 GROUP BY topic_id)
+SELECT t.topic_id::INTEGER AS topic_id, coalesce(s.n, 0) AS n, s.r
+FROM range(1, 2001) t(topic_id) LEFT JOIN s ON s.topic_id = t.topic_id"""
+
+TOP_CORRELATIONS_SQL = f"""WITH corr AS ({CORRELATE_FEATURES_SQL}),
+o AS (SELECT topic_id, r, row_number() OVER (ORDER BY r, topic_id) AS pos,
+             count(*) OVER () AS total
+      FROM corr WHERE r IS NOT NULL)
+SELECT 'negative' AS side, pos::INTEGER AS rank, topic_id, r FROM o WHERE pos <= 11
+UNION ALL
+SELECT 'positive' AS side, (pos - greatest(total - 11, 0))::INTEGER AS rank, topic_id, r
+FROM o WHERE pos > total - 11"""
+
+TOPIC_TERMS_SQL = f"""SELECT term_id, 535 AS topic_id, ngram, weight FROM topic_terms
+WHERE {code_text_sql('value')} = '535'"""
+
+TOPIC_TERMS_FOR_TOP_SQL = f"""WITH top AS ({TOP_CORRELATIONS_SQL})
+SELECT top.side, top.rank, top.topic_id, top.r, t.term_id, t.ngram, t.weight
+FROM top JOIN topic_terms t ON TRY_CAST({code_text_sql('t.value')} AS INTEGER) = top.topic_id"""
+
+PLAN_CORRELATION_JOB_SQL = CORRELATE_PAIR_SQL
+TOPIC_SCREEN_JOB_SQL = TOP_CORRELATIONS_SQL
