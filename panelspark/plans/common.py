@@ -21,12 +21,27 @@ POOLED_5_LAGS = dict(label_year=2011, k=5, iterations=300, step=8.1e-6)
 POOLED_FULL_HISTORY = dict(label_year=2014, k=33, iterations=100, step=10.0)
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.current_rows(tables.mortality(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current revision of every key; with `columns`, only those beside key, loaded_at and mx.
+
+    Naming the columns a job needs keeps the others out of the revision
+    aggregate, so the scan reads only them (the text columns are most of the
+    feed's bytes). The chosen mx is the same either way.
+    """
+    raw = tables.mortality(spark, data_dir)
+    if columns is not None:
+        keep = list(feed.KEY) + [c for c in ["loaded_at", "mx", *columns] if c not in feed.KEY]
+        raw = raw.select(*keep)
+    return feed.current_rows(raw)
+
+
+def rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current (key, loaded_at, mx) only: the input of panels and rate summaries."""
+    return current(spark, data_dir, [])
 
 
 def cause_panel(spark: SparkSession, data_dir: str, cause_id: int) -> DataFrame:
-    return panel.panel(current(spark, data_dir), cause_id)
+    return panel.panel(rates(spark, data_dir), cause_id)
 
 
 def complete(spark: SparkSession, data_dir: str, cause_id: int) -> DataFrame:

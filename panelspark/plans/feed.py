@@ -56,7 +56,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cause_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """County counts and rate range per cause, sex and year, with the national rate."""
-    return summaries.cause_year_summary(common.current(spark, data_dir))
+    return summaries.cause_year_summary(common.rates(spark, data_dir))
 
 
 def distinct_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +66,17 @@ def distinct_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of county rates per cause and year."""
-    return summaries.rate_quantiles(panel.panel(common.current(spark, data_dir), None))
+    return summaries.rate_quantiles(panel.panel(common.rates(spark, data_dir), None))
 
 
 def panel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cause: complete, gapped, late-starting and constant series, and unusable rates."""
-    return panel.quality_report(common.current(spark, data_dir))
+    return panel.quality_report(common.rates(spark, data_dir))
 
 
 def county_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares yearly slope of every county series of every cause."""
-    return panel.county_trend(panel.panel(common.current(spark, data_dir), None))
+    return panel.county_trend(panel.panel(common.rates(spark, data_dir), None))
 
 
 def pivot_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,14 @@ PREDICTION_SCHEMA = T.StructType([
 
 
 def write_predictions(backtest: DataFrame, path: str) -> None:
-    """Headerless `location_id,actual,predicted` lines, one folder per year."""
-    write_partitioned_csv(backtest.select("location_id", "actual", "predicted", "year"),
-                          path, "year", header=False, order=["location_id"])
+    """Headerless `location_id,actual,predicted` lines, one folder per year.
+
+    Every task writes its own part file into each year folder it holds, so a
+    large year is spread over many tasks rather than gathered into one.
+    """
+    (backtest.select("location_id", "actual", "predicted", "year")
+             .write.mode("overwrite").partitionBy("year").options(**CSV_OPTIONS)
+             .option("header", False).csv(path))
 
 
 def union_periods(spark: SparkSession, path: str) -> DataFrame:
