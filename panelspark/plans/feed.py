@@ -125,8 +125,9 @@ DEDUPE_FIRST_SQL = """SELECT location_id, cause_id, sex_id, year_id, location_na
        sex, mx, lower, upper, timezone('UTC', loaded_at) AS loaded_at
 FROM (SELECT *, row_number() OVER (
         PARTITION BY location_id, cause_id, sex_id, year_id
-        ORDER BY loaded_at, mx NULLS LAST, lower NULLS LAST, upper NULLS LAST,
-                 location_name, fips, cause_name, sex) AS rn
+        ORDER BY loaded_at, mx NULLS LAST, location_name NULLS FIRST, fips NULLS FIRST,
+                 cause_name NULLS FIRST, sex NULLS FIRST, lower NULLS FIRST,
+                 upper NULLS FIRST) AS rn
       FROM mortality)
 WHERE rn = 1"""
 

@@ -11,8 +11,9 @@ CURRENT_CTE = """cur AS (
          lower, upper, timezone('UTC', loaded_at) AS loaded_at
   FROM (SELECT *, row_number() OVER (
           PARTITION BY location_id, cause_id, sex_id, year_id
-          ORDER BY loaded_at DESC, mx DESC NULLS LAST, lower DESC NULLS LAST,
-                   upper DESC NULLS LAST, location_name, fips, cause_name, sex) AS rn
+          ORDER BY loaded_at DESC, mx DESC NULLS LAST, location_name DESC NULLS LAST,
+                   fips DESC NULLS LAST, cause_name DESC NULLS LAST, sex DESC NULLS LAST,
+                   lower DESC NULLS LAST, upper DESC NULLS LAST) AS rn
         FROM mortality)
   WHERE rn = 1)"""
 
