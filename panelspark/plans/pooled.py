@@ -17,7 +17,7 @@ from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY
 from panelspark.plans import common
 from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
-from panelspark.session import job_path
+from panelspark.session import job_path, work_root
 from panelspark.sources import files
 
 CAUSE = common.CHRONIC_RESPIRATORY
@@ -27,7 +27,13 @@ LAGS = common.POOLED_25_LAGS["k"]
 
 
 def _setup(spark: SparkSession, data_dir: str):
-    comp = common.complete(spark, data_dir, CAUSE)
+    """Complete series (one row per county, stored once) and the pooled model fitted on them.
+
+    Storing the series in the checkpoint folder means the fit and the job's
+    output read them back instead of each re-aggregating the whole feed.
+    """
+    work_root(spark)
+    comp = common.complete(spark, data_dir, CAUSE).checkpoint()
     model = common.fit_pooled(comp, **common.POOLED_25_LAGS)
     return comp, model
 
@@ -238,8 +244,7 @@ def pooled_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     one report per county at rank 2 from either end. Returns the reports.
     """
     root = job_path(spark, "pooled_forecast_job")
-    comp = common.complete(spark, data_dir, CAUSE).checkpoint()
-    model = common.fit_pooled(comp, **common.POOLED_25_LAGS)
+    comp, model = _setup(spark, data_dir)
     files.save_table(model.to_frame(spark), f"{root}/model")
 
     backtest = _backtest(comp, model)
