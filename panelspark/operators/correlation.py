@@ -70,3 +70,16 @@ def terms_of_topics(picked: DataFrame, terms: DataFrame, feature_col: str = "top
                  .filter(F.col("_topic").isNotNull())
     j = keyed.join(F.broadcast(picked), keyed["_topic"] == picked[feature_col])
     return j.select("side", "rank", feature_col, "r", "term_id", "ngram", "weight")
+
+
+def complete_pairs(df: DataFrame, x: str, y: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows where both values are finite (neither NULL, NaN nor infinite)."""
+    return df.filter(is_finite(x) & is_finite(y)).select(*keep, x, y)
+
+
+def select_features(matrix: DataFrame, first: int, count: int, target: int,
+                    id_col: str = "profile_id") -> DataFrame:
+    """Feature cells first..first+count-1 (1-based) as one array, and the target cell."""
+    cells = F.col("cells")
+    return matrix.select(id_col, F.slice(cells, first, count).alias("features"),
+                         F.get(cells, target - 1).alias("target"))

@@ -172,3 +172,8 @@ def county_trend(pnl_all: DataFrame) -> DataFrame:
                         F.avg("value").alias("mean_mx"),
                         F.regr_slope("value", "year").alias("slope"))
                    .filter(F.col("n_years") >= 2))
+
+
+def prefix_columns(df: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
+    """Rename `columns` to '<label>_<column>', as when one cause's table joins others."""
+    return df.withColumnsRenamed({c: f"{label}_{c}" for c in columns})

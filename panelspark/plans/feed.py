@@ -110,6 +110,23 @@ def split_by_time(spark: SparkSession, data_dir: str, cutoff: int = 2005) -> Dat
     return panel.split_by_time(comp, cutoff)
 
 
+def prefix_columns(spark: SparkSession, data_dir: str,
+                   cause_id: int = common.NEOPLASMS) -> DataFrame:
+    """Current rows of one cause with its measure columns prefixed by the cause's name.
+
+    The name comes from the cause taxonomy (the feed's own spellings vary);
+    the job fails when the taxonomy holds no name or several for the cause.
+    """
+    names = (tables.causes(spark, data_dir).filter(F.col("cause_id") == cause_id)
+             .select("cause_name").distinct().limit(2).collect())
+    if len(names) != 1:
+        raise ValueError(f"cause {cause_id} has {len(names)} names in the taxonomy")
+    label = names[0][0]
+    rows = common.current(spark, data_dir).filter(F.col("cause_id") == cause_id) \
+                 .select(*CURRENT_COLUMNS)
+    return panel.prefix_columns(rows, label, ["cause_id", "cause_name", "mx", "lower", "upper"])
+
+
 def split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed written as one folder per cause and read back whole."""
     path = job_path(spark, "split_by_key", "by_cause")
@@ -216,3 +233,9 @@ WHERE location_id IN (SELECT location_id FROM mortality WHERE location_name = 'C
 SPLIT_BY_TIME_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1303)}, {complete_cte()}
 SELECT location_id, year, value, CASE WHEN year <= 2005 THEN 'train' ELSE 'test' END AS part
 FROM p WHERE location_id IN (SELECT location_id FROM c)"""
+
+PREFIX_COLUMNS_SQL = f"""WITH {CURRENT_CTE}
+SELECT location_id, cause_id AS "Neoplasms_cause_id", sex_id, year_id, location_name, fips,
+       cause_name AS "Neoplasms_cause_name", sex, mx AS "Neoplasms_mx",
+       lower AS "Neoplasms_lower", upper AS "Neoplasms_upper", loaded_at
+FROM cur WHERE cause_id = 1101"""

@@ -38,6 +38,12 @@ def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.top_correlations(correlate_features(spark, data_dir), TOP_K)
 
 
+def complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles whose uninsured share and self-harm rate are both finite."""
+    return correlation.complete_pairs(tables.county_profiles(spark, data_dir), "pct_uninsured",
+                                      "self_harm_mx", keep=("profile_id",))
+
+
 def topic_terms(spark: SparkSession, data_dir: str, topic: int = DEFAULT_TOPIC) -> DataFrame:
     """The n-gram rows of one topic."""
     return correlation.topic_rows(tables.topic_terms(spark, data_dir), topic)
@@ -81,6 +87,12 @@ def plan_correlation(spark: SparkSession, matrix_path: str, skip_lines: int = 3)
     return correlation.correlate_pair(pairs, "x", "y")
 
 
+def select_features(spark: SparkSession, matrix_path: str, skip_lines: int = 1) -> DataFrame:
+    """From the profile matrix text: the 2,000 topic cells as features, cardio_mx as target."""
+    m = read_numeric_matrix(spark, matrix_path, skip_lines)
+    return correlation.select_features(m, FIRST_TOPIC_CELL, N_TOPICS, CARDIO_CELL)
+
+
 def scan_numeric(spark: SparkSession, matrix_path: str, skip_lines: int = 3) -> DataFrame:
     """The profile matrix text as (profile_id, cells)."""
     return read_numeric_matrix(spark, matrix_path, skip_lines)
@@ -122,3 +134,6 @@ FROM top JOIN topic_terms t ON TRY_CAST({code_text_sql('t.value')} AS INTEGER) =
 
 PLAN_CORRELATION_JOB_SQL = CORRELATE_PAIR_SQL
 TOPIC_SCREEN_JOB_SQL = TOP_CORRELATIONS_SQL
+
+COMPLETE_PAIRS_SQL = f"""SELECT profile_id, pct_uninsured, self_harm_mx FROM county_profiles
+WHERE {finite_sql('pct_uninsured')} AND {finite_sql('self_harm_mx')}"""
