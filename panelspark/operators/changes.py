@@ -22,7 +22,7 @@ def sort_by_change(changes: DataFrame) -> DataFrame:
     """All rows with `change_rank` 1..n by change ascending, ties by entity, in that order."""
     ranked = global_rank(changes, _asc(), "change_rank")
     return ranked.select("change_rank", ENTITY, "last_value", "predicted", "change") \
-                 .orderBy("change_rank")
+                 .orderBy(*_asc())
 
 
 def extreme_entities(changes: DataFrame, k: int = 2) -> DataFrame:

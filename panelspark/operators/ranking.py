@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.session import work_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -22,13 +24,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Adds a 1..n rank in `order`; ties are ranked in an arbitrary but fixed order.
 
-    Give `order` a unique final column for a fully determined rank.
+    Give `order` a unique final column for a fully determined rank. The
+    result stays range-partitioned and sorted by `order`, so a following
+    `orderBy(*order)` needs no further shuffle.
     """
     spark = df.sparkSession
+    work_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored once: the counts and the rows then come from the same placement,
+    # and row positions stay fixed if a task is retried.
     placed = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id()))
+                .withColumn("_mid", F.monotonically_increasing_id())).checkpoint()
     counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
