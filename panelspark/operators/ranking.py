@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.session import work_root
+from panelspark.sources.files import stored
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -29,13 +29,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     `orderBy(*order)` needs no further shuffle.
     """
     spark = df.sparkSession
-    work_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Stored once: the counts and the rows then come from the same placement,
     # and row positions stay fixed if a task is retried.
-    placed = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id())).checkpoint()
+    placed = stored(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                      .withColumn("_pid", F.spark_partition_id())
+                      .withColumn("_mid", F.monotonically_increasing_id()))
     counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",

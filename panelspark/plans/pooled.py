@@ -17,7 +17,7 @@ from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY
 from panelspark.plans import common
 from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
-from panelspark.session import job_path, work_root
+from panelspark.session import job_path
 from panelspark.sources import files
 
 CAUSE = common.CHRONIC_RESPIRATORY
@@ -32,8 +32,7 @@ def _setup(spark: SparkSession, data_dir: str):
     Storing the series in the checkpoint folder means the fit and the job's
     output read them back instead of each re-aggregating the whole feed.
     """
-    work_root(spark)
-    comp = common.complete(spark, data_dir, CAUSE).checkpoint()
+    comp = files.stored(common.complete(spark, data_dir, CAUSE))
     model = common.fit_pooled(comp, **common.POOLED_25_LAGS)
     return comp, model
 

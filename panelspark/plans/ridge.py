@@ -11,7 +11,7 @@ from panelspark.operators import ridge
 from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY, year_value
 from panelspark.plans import common
-from panelspark.session import job_path, work_root
+from panelspark.session import job_path
 from panelspark.sources import files
 
 FEATURE_YEARS = (2011, 2012, 2013)
@@ -42,8 +42,7 @@ def split_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parts(spark: SparkSession, data_dir: str):
-    work_root(spark)
-    std = _standardized(spark, data_dir).checkpoint()
+    std = files.stored(_standardized(spark, data_dir))
     flagged = std.join(_split(std), ENTITY)
     train = flagged.filter("is_train")
     test = flagged.filter(~F.col("is_train"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import correlation
 from panelspark.plans.reference_sql import code_text_sql, finite_sql, pearson_select
-from panelspark.session import job_path, work_root
+from panelspark.session import job_path
 from panelspark.sources import files, tables
 from panelspark.sources.text import read_numeric_matrix
 
@@ -39,8 +39,7 @@ def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     The 2,000-row correlation list is stored once, so both ends read it
     instead of each re-screening the profiles.
     """
-    work_root(spark)
-    return correlation.top_correlations(correlate_features(spark, data_dir).checkpoint(), TOP_K)
+    return correlation.top_correlations(files.stored(correlate_features(spark, data_dir)), TOP_K)
 
 
 def complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

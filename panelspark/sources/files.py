@@ -91,3 +91,18 @@ def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     w.parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*[F.col(c) for c in df.columns])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written once as Parquet under the session's work folder and read back.
+
+    Cuts the lineage like a checkpoint, but computes `df` only once (an RDD
+    checkpoint recomputes its input when writing unless it is cached), and the
+    stored copy survives the loss of any executor.
+    """
+    import uuid
+
+    from panelspark.session import job_path
+
+    path = job_path(df.sparkSession, "stored", uuid.uuid4().hex)
+    return written(df, path)

@@ -7,8 +7,6 @@ import math
 import os
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from panelspark.operators import autoreg
