@@ -238,3 +238,28 @@ def test_udf_fits_run_on_executors(spark):
     a1 = comp.select("location_id", arima.ar1_fit_forecast("values", 3).alias("f")).collect()
     st = {r.location_id: r.f.status for r in a1}
     assert st == {1: "ok", 2: "constant"}
+
+
+def test_ar_recovers_known_coefficients():
+    rng = np.random.default_rng(5)
+    x = np.zeros((1, 3000))
+    for t in range(2, 3000):
+        x[0, t] = 2.0 + 0.6 * x[0, t - 1] - 0.3 * x[0, t - 2] + rng.normal()
+    c, phi, status, _ = autoreg.fit_batch(x, 2, 1)
+    assert status[0] == "ok"
+    assert abs(c[0] - 2.0) < 0.15 and abs(phi[0, 1] - 0.6) < 0.05 and abs(phi[0, 0] + 0.3) < 0.05
+
+
+def test_arima_css_recovers_known_parameters_and_integrates():
+    rng = np.random.default_rng(11)
+    n = 1500
+    e = rng.normal(size=n)
+    w = np.zeros(n)
+    for t in range(1, n):
+        w[t] = 0.1 + 0.5 * w[t - 1] + e[t] + 0.3 * e[t - 1]
+    x = 100 + np.cumsum(w)
+    ar, ma, const, sigma2, fc = arima.fit_arima_css(x, 1, 1, 1, 3)
+    assert abs(ar[0] - 0.5) < 0.08 and abs(ma[0] - 0.3) < 0.08 and abs(sigma2 - 1.0) < 0.15
+    d = np.diff(x)
+    step1 = const + ar[0] * d[-1]
+    assert len(fc) == 3 and abs(fc[0] - (x[-1] + step1)) < 2.0
