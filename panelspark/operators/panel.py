@@ -127,10 +127,14 @@ def split_by_time(complete: DataFrame, cutoff: int, first: int = FIRST_YEAR) ->
 def pivot_periods(pnl: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Wide panel: one row per entity, one column per year named by the year.
 
+    A cell holds the mean of the entity's values for that year (the value
+    itself on a panel with one value per entity and year); NULL values are
+    dropped first, so entities or years with none get no row or stay NULL.
     The year list is given, so the pivot needs no extra pass to find it.
     """
     years = list(range(first, last + 1))
-    return pnl.groupBy(ENTITY).pivot("year", years).agg(F.max("value"))
+    rows = pnl.filter(F.col("value").isNotNull())
+    return rows.groupBy(ENTITY).pivot("year", years).agg(F.avg("value"))
 
 
 def unpivot_periods(wide: DataFrame, id_col: str = ENTITY) -> DataFrame:

@@ -44,3 +44,14 @@ def distinct_locations(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     return feed.groupBy("cause_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct("location_id", rsd).cast("double").alias("approx_locations"))
+
+
+def extent(df, key: str, x: str, values: list[str], date_format: str | None = None):
+    """Per key: smallest and largest x, and the largest of the value columns (chart axes).
+
+    With `date_format`, x is text parsed as a date first (unparseable text is NULL).
+    """
+    xs = F.try_to_date(F.col(x), date_format) if date_format else F.col(x)
+    top = F.greatest(*[F.col(v) for v in values]) if len(values) > 1 else F.col(values[0])
+    return df.groupBy(key).agg(F.min(xs).alias("first"), F.max(xs).alias("last"),
+                               F.max(top).alias("top_value"))

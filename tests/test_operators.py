@@ -263,3 +263,21 @@ def test_arima_css_recovers_known_parameters_and_integrates():
     d = np.diff(x)
     step1 = const + ar[0] * d[-1]
     assert len(fc) == 3 and abs(fc[0] - (x[-1] + step1)) < 2.0
+
+
+def test_dedupe_then_pivot_versus_pivot_of_means(spark):
+    rows = [("a", 1, 10.0, 0), ("a", 1, 30.0, 1), ("a", 2, 5.0, 2), ("b", 1, None, 3)]
+    df = spark.createDataFrame(rows, "location_id string, year int, value double, pos int")
+    wide = panel.pivot_periods(df.drop("pos"), 1, 2).collect()
+    assert [tuple(r) for r in wide] == [("a", 20.0, 5.0)]
+    first = feed.first_rows(df, key=("location_id", "year"), order=[F.col("pos")])
+    wide = panel.pivot_periods(first.select("location_id", "year", "value"), 1, 2).collect()
+    assert [tuple(r) for r in wide] == [("a", 10.0, 5.0)]
+
+
+def test_extent_parses_dates_and_skips_nulls(spark):
+    from panelspark.operators.summaries import extent
+    df = spark.createDataFrame([("k", "1-May-12", 3.0, None), ("k", "9-Jun-12", 1.0, 7.0),
+                                ("k", "bad", None, 2.0)], "k string, d string, a double, b double")
+    r = extent(df, "k", "d", ["a", "b"], "d-MMM-yy").collect()[0]
+    assert (str(r["first"]), str(r["last"]), r.top_value) == ("2012-05-01", "2012-06-09", 7.0)
