@@ -26,14 +26,18 @@ def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid feed rows stored as a table partitioned by cause; rejects to quarantine."""
+    """Valid feed rows stored as a table partitioned by cause; rejects to quarantine.
+
+    One pass over the feed writes both tables: rows are partitioned by
+    (valid, cause_id), so `valid=true` is the cause-partitioned table of valid
+    rows and `valid=false` the quarantine with each row's reason.
+    """
     raw = tables.mortality(spark, data_dir)
     known = tables.causes(spark, data_dir)
     root = job_path(spark, "ingest_mortality")
-    (feed.valid_rows(raw, known).write.mode("overwrite").partitionBy("cause_id")
-         .parquet(f"{root}/valid"))
-    files.save_table(feed.rejected_rows(raw, known), f"{root}/quarantine")
-    stored = spark.read.schema(tables.MORTALITY_SCHEMA).parquet(f"{root}/valid")
+    flagged = feed.with_reason(raw, known).withColumn("valid", F.col("reason").isNull())
+    flagged.write.mode("overwrite").partitionBy("valid", "cause_id").parquet(f"{root}/feed")
+    stored = spark.read.schema(tables.MORTALITY_SCHEMA).parquet(f"{root}/feed/valid=true")
     return stored.select(*feed.FEED_COLUMNS)
 
 
