@@ -11,6 +11,7 @@ from panelspark.operators import ridge
 from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY, year_value
 from panelspark.plans import common
+from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
 from panelspark.session import job_path
 from panelspark.sources import files
 
@@ -103,3 +104,21 @@ def ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
                      f"{root}/weights")
     rows = [(e, [float(v) for v in b], c) for e, b, c in trace]
     return spark.createDataFrame(rows, TRACE_SCHEMA)
+
+
+# Reference SQL (DuckDB): z-scores with the population deviation over complete cancer series.
+STANDARDIZE_SQL = f"""WITH {CURRENT_CTE}, {panel_cte(1101)}, {complete_cte()},
+raw AS (SELECT location_id,
+               max(value) FILTER (WHERE year = 2011) AS a1,
+               max(value) FILTER (WHERE year = 2012) AS a2,
+               max(value) FILTER (WHERE year = 2013) AS a3,
+               max(value) FILTER (WHERE year = 2014) AS label
+        FROM p WHERE location_id IN (SELECT location_id FROM c) GROUP BY location_id),
+st AS (SELECT avg(a1) m1, stddev_pop(a1) s1, avg(a2) m2, stddev_pop(a2) s2,
+              avg(a3) m3, stddev_pop(a3) s3 FROM raw)
+SELECT location_id,
+       [1.0, CASE WHEN s1 > 0 THEN (a1 - m1) / s1 ELSE 0.0 END,
+        CASE WHEN s2 > 0 THEN (a2 - m2) / s2 ELSE 0.0 END,
+        CASE WHEN s3 > 0 THEN (a3 - m3) / s3 ELSE 0.0 END] AS features,
+       label
+FROM raw, st"""

@@ -64,3 +64,8 @@ def test_panel_scan_reads_only_needed_columns(spark, sf0001):
     assert "location_name" not in plan and "cause_name" not in plan
     scan_side = plan.split("SortAggregate")[-1]
     assert re.search(r"cause_id#\d+L = 1103", scan_side), "cause filter is not below the aggregate"
+
+
+def test_topic_screen_scans_profiles_once(spark, sf0001):
+    plan = topics.correlate_features(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1
