@@ -16,7 +16,7 @@ from panelspark.operators import changes, linear, panel
 from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY
 from panelspark.plans import common
-from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
+from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte, pooled_model_ctes
 from panelspark.session import job_path
 from panelspark.sources import files
 
@@ -284,3 +284,111 @@ SELECT location_id, list(value ORDER BY year) AS series,
        max(value) FILTER (WHERE year = 2014) AS last_value
 FROM p WHERE year BETWEEN 1990 AND 2014
 GROUP BY location_id HAVING count(*) = 25"""
+
+
+# Reference SQL (DuckDB) of the pooled model: the descent as a recursive CTE.
+MODEL_CTES = pooled_model_ctes(1103, 2005, 25, 1980, 200, 1.85e-4)
+
+LINEAR_FIT_SQL = f"""WITH RECURSIVE {MODEL_CTES}
+SELECT w AS weights, 0.0::DOUBLE AS intercept, t::INTEGER AS iterations_run, n FROM model"""
+
+MODEL_SAVE_LOAD_SQL = LINEAR_FIT_SQL
+
+CHANGES_CTE = """changes AS (
+  SELECT location_id, last_value, predicted, abs(last_value - predicted) AS change
+  FROM (SELECT ex.location_id, ex.v[35] AS last_value,
+               list_inner_product(ex.v[11:35], model.w) AS predicted FROM ex, model))"""
+
+FORECAST_CHANGE_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {CHANGES_CTE}
+SELECT location_id, last_value, predicted, change FROM changes"""
+
+SORT_BY_CHANGE_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {CHANGES_CTE}
+SELECT row_number() OVER (ORDER BY change, location_id) AS change_rank, location_id, last_value,
+       predicted, change
+FROM changes ORDER BY change_rank"""
+
+EXTREMES_CTE = """extremes AS (
+  SELECT 'smallest' AS side, rank, location_id, last_value, predicted, change
+  FROM (SELECT *, row_number() OVER (ORDER BY change, location_id)::INTEGER AS rank FROM changes)
+  WHERE rank <= 2
+  UNION ALL
+  SELECT 'largest' AS side, rank, location_id, last_value, predicted, change
+  FROM (SELECT *, row_number() OVER (ORDER BY change DESC, location_id DESC)::INTEGER AS rank
+        FROM changes)
+  WHERE rank <= 2)"""
+
+EXTREME_ENTITIES_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {CHANGES_CTE}, {EXTREMES_CTE}
+SELECT * FROM extremes"""
+
+NTH_EXTREMES_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {CHANGES_CTE}, {EXTREMES_CTE}
+SELECT side, location_id, last_value, predicted, change FROM extremes WHERE rank = 2"""
+
+APPEND_FORECAST_SQL = f"""WITH RECURSIVE {MODEL_CTES}
+SELECT ex.location_id, list_append(ex.v, list_inner_product(ex.v[11:35], model.w)) AS series
+FROM ex, model"""
+
+FORECAST_CTE = """ext AS (
+  SELECT location_id, v, 0 AS h FROM ex
+  UNION ALL
+  SELECT ext.location_id, list_append(ext.v, list_inner_product(ext.v[len(ext.v) - 24:len(ext.v)],
+                                                                model.w)), ext.h + 1
+  FROM ext, model WHERE ext.h < 4),
+fc AS (SELECT e.location_id, (i + 1979)::INTEGER AS year, e.v[i] AS value, i > 35 AS is_forecast
+       FROM (SELECT location_id, v FROM ext WHERE h = 4) e, range(1, 40) r(i))"""
+
+LINEAR_FORECAST_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {FORECAST_CTE}
+SELECT location_id, year, value, is_forecast FROM fc"""
+
+SELECT_RANKED_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {CHANGES_CTE}, {EXTREMES_CTE}, {FORECAST_CTE}
+SELECT location_id, year, value, is_forecast FROM fc
+WHERE location_id IN (SELECT location_id FROM extremes)"""
+
+WRITE_ENTITY_REPORTS_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {CHANGES_CTE}, {EXTREMES_CTE}, {FORECAST_CTE}
+SELECT location_id, year, value FROM fc WHERE location_id IN (SELECT location_id FROM extremes)"""
+
+BACKTEST_CTE = """bt AS (
+  SELECT ex.location_id, y::INTEGER AS year, ex.v[y - 1979] AS actual,
+         list_inner_product(ex.v[y - 2004:y - 1980], model.w) AS predicted
+  FROM ex, model, range(2006, 2015) r(y))"""
+
+LINEAR_BACKTEST_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {BACKTEST_CTE}
+SELECT location_id, year, actual, predicted FROM bt"""
+
+WRITE_PREDICTIONS_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {BACKTEST_CTE}
+SELECT year, location_id, actual, predicted FROM bt"""
+
+UNION_PERIODS_SQL = WRITE_PREDICTIONS_SQL
+
+MSE_BY_PERIOD_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {BACKTEST_CTE}
+SELECT year, count(*) AS n, avg((actual - predicted) * (actual - predicted)) AS mse
+FROM bt GROUP BY year"""
+
+MSE_OVERALL_SQL = f"""WITH RECURSIVE {MODEL_CTES}
+SELECT count(*) AS n, avg((y - list_inner_product(x, model.w)) * (y - list_inner_product(x, model.w)))
+       AS mse
+FROM tr, model"""
+
+LINEAR_PREDICT_SQL = f"""WITH RECURSIVE {MODEL_CTES},
+w AS (SELECT location_id, year, value AS label,
+             list(value) OVER (PARTITION BY location_id ORDER BY year
+                               RANGE BETWEEN 25 PRECEDING AND 1 PRECEDING) AS features
+      FROM p)
+SELECT w.location_id, w.year, w.label, list_inner_product(w.features, model.w) AS predicted
+FROM w, model WHERE len(w.features) = 25"""
+
+POOLED_FORECAST_JOB_SQL = f"""WITH RECURSIVE {MODEL_CTES}, {CHANGES_CTE}, {EXTREMES_CTE},
+{FORECAST_CTE}, {BACKTEST_CTE}
+SELECT fc.location_id, fc.year, fc.value, fc.is_forecast, bt.predicted AS backtest
+FROM fc LEFT JOIN bt ON fc.location_id = bt.location_id AND fc.year = bt.year
+WHERE fc.location_id IN (SELECT location_id FROM extremes WHERE rank = 2)"""
+
+POOLED_FIVE_LAG_FIT_SQL = f"""WITH RECURSIVE {pooled_model_ctes(1101, 2011, 5, 2006, 300, 8.1e-6)}
+SELECT model.w AS weights, model.t::INTEGER AS iterations_run, model.n,
+       avg((y - list_inner_product(x, model.w)) * (y - list_inner_product(x, model.w))) AS mse
+FROM tr, model GROUP BY model.w, model.t, model.n"""
+
+POOLED_FULL_HISTORY_FIT_SQL = f"""WITH RECURSIVE {pooled_model_ctes(1101, 2014, 33, 1981, 100, 10.0)}
+SELECT CASE WHEN model.bad THEN 'diverged' ELSE 'ok' END AS status,
+       CASE WHEN NOT model.bad THEN model.w END AS weights, model.n,
+       CASE WHEN NOT model.bad THEN avg((y - list_inner_product(x, model.w)) ^ 2) END AS mse
+FROM tr, model GROUP BY model.w, model.n, model.bad"""

@@ -48,3 +48,38 @@ def pearson_select(x: str, y: str) -> str:
             f"AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 THEN "
             f"greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * "
             f"regr_syy({y}, {x})))) END AS r")
+
+
+def pooled_model_ctes(cause_id: int, label_year: int, k: int, start_year: int,
+                      iterations: int, step: float) -> str:
+    """CTEs (for WITH RECURSIVE) of the pooled descent over complete series.
+
+    `ex` holds each complete series as a 35-element list (1980 first), `tr`
+    the training examples, and `model` the final weights `w`, the steps run
+    `t`, the example count `n` and `bad` (a weight became non-finite).
+    """
+    s = start_year - 1980 + 1
+    e = s + k - 1
+    li = label_year - 1980 + 1
+    return f"""{CURRENT_CTE}, {panel_cte(cause_id)}, {complete_cte()},
+ex AS (SELECT location_id, list(value ORDER BY year) AS v FROM p
+       WHERE location_id IN (SELECT location_id FROM c) GROUP BY location_id),
+tr AS (SELECT v[{s}:{e}] AS x, v[{li}] AS y FROM ex),
+gij AS (SELECT i, j, sum(x[i] * x[j]) AS g FROM tr, range(1, {k + 1}) a(i), range(1, {k + 1}) b(j)
+        GROUP BY i, j),
+gram AS (SELECT list(r ORDER BY i) AS g FROM (SELECT i, list(g ORDER BY j) AS r FROM gij GROUP BY i)),
+xty AS (SELECT list(s ORDER BY i) AS b
+        FROM (SELECT i, sum(x[i] * y) AS s FROM tr, range(1, {k + 1}) a(i) GROUP BY i)),
+cnt AS (SELECT count(*) AS n FROM tr),
+descent AS (
+  SELECT 0 AS t, list_transform(range({k}), lambda q: 0.0::DOUBLE) AS w, false AS done,
+         false AS bad
+  UNION ALL
+  SELECT t + 1, w2,
+         t + 1 >= 2 AND list_distance(w2, w) < 0.001 * greatest(sqrt(list_inner_product(w2, w2)), 1.0),
+         NOT list_bool_and(list_transform(w2, lambda q: isfinite(q)))
+  FROM (SELECT d.t, d.w, list_transform(range(1, {k + 1}), lambda i: d.w[i]
+          - ({step}::DOUBLE / sqrt(d.t + 1)) * (list_inner_product(gram.g[i], d.w) - xty.b[i]) / cnt.n)
+          AS w2
+        FROM descent d, gram, xty, cnt WHERE NOT d.done AND NOT d.bad AND d.t < {iterations})),
+model AS (SELECT w, t, (SELECT n FROM cnt) AS n, bad FROM descent ORDER BY t DESC LIMIT 1)"""
