@@ -79,5 +79,15 @@ def is_stable(g: Gram, lam: float, rate: float) -> bool:
     return rate * (top + lam) < 1.0
 
 
+def stable_rate(g: Gram, lam: float, margin: float = 0.9) -> float:
+    """A descent rate inside the stability bound: margin / (largest eigenvalue of XᵀX + λ).
+
+    The fixed default rate diverges once XᵀX grows with the row count (the
+    summed cost scales with n), so large inputs should use this rate instead.
+    """
+    top = float(np.max(np.linalg.eigvalsh(g.xtx))) if g.k else 0.0
+    return margin / (top + lam)
+
+
 def exact(g: Gram, lam: float) -> np.ndarray:
     return np.linalg.solve(g.xtx + lam * np.eye(g.k), g.xty)

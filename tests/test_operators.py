@@ -281,3 +281,16 @@ def test_extent_parses_dates_and_skips_nulls(spark):
                                 ("k", "bad", None, 2.0)], "k string, d string, a double, b double")
     r = extent(df, "k", "d", ["a", "b"], "d-MMM-yy").collect()[0]
     assert (str(r["first"]), str(r["last"]), r.top_value) == ("2012-05-01", "2012-06-09", 7.0)
+
+
+def test_stable_rate_converges_where_fixed_rate_diverges():
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(20000, 1))
+    x = np.hstack([np.ones((20000, 1)), base, base + 1e-3 * rng.normal(size=(20000, 1))])
+    y = x @ np.array([3.0, 1.0, 1.0]) + rng.normal(size=20000)
+    g = Gram(x.T @ x, x.T @ y, float(y @ y), 20000)
+    assert not ridge.is_stable(g, 1.0, 1e-4)
+    rate = ridge.stable_rate(g, 1.0)
+    assert ridge.is_stable(g, 1.0, rate)
+    beta, _ = ridge.descent_path(g, 1.0, rate, 2000)
+    assert np.all(np.isfinite(beta)) and abs(beta[0] - ridge.exact(g, 1.0)[0]) < 1e-3
