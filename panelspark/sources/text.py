@@ -111,3 +111,19 @@ def assign_columns(df: DataFrame, names=SPLIT_FILE_NAMES, types=SPLIT_FILE_TYPES
     if len(kept) != len(names):
         raise ValueError(f"{len(kept)} columns remain for {len(names)} names")
     return df.select(*[F.col(c).try_cast(t).alias(n) for c, n, t in zip(kept, names, types)])
+
+
+def read_csv_in_file_order(spark: SparkSession, path: str, schema: T.StructType,
+                           header: bool = True) -> DataFrame:
+    """Headed CSV with `file_order`, a struct that sorts rows in file order.
+
+    The order is (file path, start of the split, position within the split),
+    taken at the scan, so `first_rows(df, key, order=[F.col("file_order")])`
+    keeps the first row of each key as it appears in the files, even when a
+    file is read as several splits.
+    """
+    df = read_csv(spark, path, schema, header=header)
+    order = F.struct(F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("pos"))
+    return df.select(*schema.fieldNames(), order.alias("file_order"))

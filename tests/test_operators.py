@@ -294,3 +294,30 @@ def test_stable_rate_converges_where_fixed_rate_diverges():
     assert ridge.is_stable(g, 1.0, rate)
     beta, _ = ridge.descent_path(g, 1.0, rate, 2000)
     assert np.all(np.isfinite(beta)) and abs(beta[0] - ridge.exact(g, 1.0)[0]) < 1e-3
+
+
+def test_first_in_file_order_across_splits(spark):
+    import os
+    import tempfile
+
+    from panelspark.sources.text import read_csv_in_file_order
+
+    folder = tempfile.mkdtemp(prefix="file-order-")
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("name,year,value\n")
+        for i in range(4000):
+            f.write(f"n{i % 50},{1980 + i % 3},{i}\n")
+    schema = "name string, year int, value int"
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        df = read_csv_in_file_order(spark, folder, spark.createDataFrame([], schema).schema)
+        assert df.rdd.getNumPartitions() > 1
+        first = feed.first_rows(df, key=("name", "year"), order=[F.col("file_order")])
+        got = {(r.name, r.year): r.value for r in first.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {}
+    for i in range(4000):
+        want.setdefault((f"n{i % 50}", 1980 + i % 3), i)
+    assert got == want
