@@ -182,3 +182,21 @@ def test_joins_keep_laws(spark, sf001):
 def test_topic_screen_reads_text(spark, sf001):
     a = sorted(tuple(r) for r in topics.top_correlations(spark, sf001).collect())
     assert len(a) == 22
+
+
+def test_holdout_comparison_agrees_with_each_model(spark, sf001, duck):
+    ids, vals = complete_matrix(duck, 1101)
+    got = {r.location_id: r for r in autoregressive.holdout_comparison(spark, sf001).collect()}
+    ar = {r.location_id: r.mse for r in autoregressive.mse_by_entity(spark, sf001).collect()}
+    arima_mse = {r.location_id: r.mse for r in autoregressive.arima_holdout(spark, sf001).collect()}
+    assert set(got) == set(ids.tolist())
+    for i, loc in enumerate(ids):
+        r = got[loc]
+        naive = float(np.mean((vals[i, 26:] - vals[i, 25]) ** 2))
+        assert math.isclose(r.naive_mse, naive, rel_tol=1e-9)
+        if loc in ar:
+            assert math.isclose(r.ar_mse, ar[loc], rel_tol=1e-9)
+        if arima_mse.get(loc) is not None:
+            assert math.isclose(r.arima_mse, arima_mse[loc], rel_tol=1e-9)
+        best = min(v for v in (r.naive_mse, r.arima_mse, r.ar_mse) if v is not None)
+        assert getattr(r, f"{r.best}_mse") == best
