@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import utc_day
 from panelspark.plans.feed import REASON_SQL
-from panelspark.session import job_path
+from panelspark.session import job_path, source_tag
 from panelspark.sources import tables
 from panelspark.streaming import current_table, feed_stream
 
@@ -29,7 +29,7 @@ def upsert_mortality_revisions(spark: SparkSession, data_dir: str,
     table as merging its days one by one; `days_per_commit=1` commits every
     day on its own.
     """
-    root = job_path(spark, "upsert_mortality_revisions")
+    root = job_path(spark, "upsert_mortality_revisions", source_tag(data_dir))
     table, staged = f"{root}/current", f"{root}/incoming"
     feed = tables.mortality(spark, data_dir)
     cut = F.lit(cutoff).cast("timestamp")
@@ -52,7 +52,7 @@ def upsert_mortality_revisions(spark: SparkSession, data_dir: str,
 
 def stream_mortality_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed read as a stream and upserted into a stored current table."""
-    root = job_path(spark, "stream_mortality_current")
+    root = job_path(spark, "stream_mortality_current", source_tag(data_dir))
     source = tables.table_path(data_dir, "mortality")
     stream = feed_stream.feed_stream(spark, source + "*", base_path=data_dir,
                                      max_files_per_trigger=1)
@@ -62,7 +62,7 @@ def stream_mortality_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received and rejected rows per UTC day of arrival and cause, counted by a stream."""
-    root = job_path(spark, "stream_load_monitor")
+    root = job_path(spark, "stream_load_monitor", source_tag(data_dir))
     source = tables.table_path(data_dir, "mortality")
     stream = feed_stream.feed_stream(spark, source + "*", base_path=data_dir,
                                      max_files_per_trigger=1)

@@ -32,3 +32,10 @@ def work_root(spark: SparkSession) -> str:
 def job_path(spark: SparkSession, *parts: str) -> str:
     """A path for one job's output under the work root; reruns use the same path."""
     return os.path.join(work_root(spark), "panelspark", *parts)
+
+
+def source_tag(path: str) -> str:
+    """Short stable tag of an input location, so state kept for one input never mixes with another's."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
