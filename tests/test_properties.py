@@ -71,3 +71,19 @@ def test_hot_location_keeps_every_key(spark):
     assert hot_values == {29.0}
     plan = cur._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(location_id" in plan and "year_id" in plan.split("hashpartitioning")[1]
+
+
+def test_pooled_fit_ignores_partitioning(spark):
+    import numpy as np
+
+    from panelspark.operators import linear
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(20, 3, size=(300, 5))
+    y = x @ np.array([0.1, 0.2, 0.3, 0.2, 0.1]) + rng.normal(size=300)
+    rows = [(x[i].tolist(), float(y[i])) for i in range(300)]
+    df = spark.createDataFrame(rows, "features array<double>, label double")
+    a = linear.fit(df.coalesce(1), 5, 50, 1e-3)
+    b = linear.fit(df.repartition(7), 5, 50, 1e-3)
+    assert a.iterations_run == b.iterations_run and a.n == b.n == 300
+    assert np.allclose(a.weights, b.weights, rtol=1e-12, atol=0)
