@@ -13,17 +13,24 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
-             header: bool = True) -> DataFrame:
-    """Headed CSV with a declared schema; empty fields are NULL, spaces kept."""
+             header: bool = True, quote: str = '"') -> DataFrame:
+    """Headed CSV with a declared schema; empty fields are NULL, spaces kept.
+
+    `quote` is the quote character (also doubled to escape itself), for files
+    that quote with, say, '|'.
+    """
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", header)
                  .option("encoding", encoding).option("timestampFormat", TIMESTAMP_FORMAT)
+                 .option("quote", quote).option("escape", quote)
                  .option("mode", "FAILFAST").csv(path))
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", header: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", header: bool = True,
+              quote: str = '"') -> None:
     """Headed CSV with no index column; fields needing it are quoted, NULL is empty."""
     (df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", header)
        .option("encoding", encoding).option("timestampFormat", TIMESTAMP_FORMAT)
+       .option("quote", quote).option("escape", quote)
        .option("quoteAll", False).csv(path))
 
 

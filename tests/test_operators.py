@@ -321,3 +321,18 @@ def test_first_in_file_order_across_splits(spark):
     for i in range(4000):
         want.setdefault((f"n{i % 50}", 1980 + i % 3), i)
     assert got == want
+
+
+def test_csv_round_trip_with_pipe_quotes_and_latin1(spark):
+    import tempfile
+
+    from panelspark.sources.text import read_csv, write_csv
+
+    # Made-up rows with a comma, a pipe, double quotes, an accent and edge spaces.
+    rows = [(1, "Cañada County", 'Acme, "Best" Health'), (2, " 01001 ", "a|b"), (3, None, "")]
+    df = spark.createDataFrame(rows, "id int, name string, issuer string")
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(df, path, encoding="ISO-8859-1", quote="|")
+    back = read_csv(spark, path, df.schema, encoding="ISO-8859-1", quote="|")
+    got = sorted(tuple(r) for r in back.collect())
+    assert got[:2] == [rows[0], rows[1]] and got[2][:2] == (3, None)
