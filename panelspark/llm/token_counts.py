@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from panelspark.llm.text import read_table
 
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-REMEMBERED = 500_000
+CROWDED = regex.compile(r"\s \s|  | $")
+REMEMBERED = 1_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -36,54 +37,77 @@ def byte_letters() -> dict[int, str]:
 
 
 class Counter:
-    def __init__(self, vocabulary: str | bytes):
-        """`vocabulary`: the JSON text of a byte-level tokenizer file."""
+    """Counts tokens under a byte-level vocabulary, given as the JSON text of its tokenizer file."""
+
+    def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
+        number: dict[str, int] = {c: b for b, c in byte_letters().items()}
+        self.ranks: dict[int, int] = {}  # pair of symbols -> rank, and with it the symbol they make
+        self.made: list[int] = []
+        for rank, merge in enumerate(spec["model"]["merges"]):
+            left, right = merge if isinstance(merge, list) else merge.split(" ")
+            self.ranks[number[left] << 32 | number[right]] = rank
+            self.made.append(number.setdefault(left + right, len(number)))
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.letters = byte_letters()
-        self.known: dict[str, int] = {}
+        self.chunks: dict[str, int] = {}
+        self.words: dict[str, int] = {}
 
     def merged(self, chunk: str) -> int:
         """Tokens of one chunk: its bytes less the merges made."""
-        symbols = [self.letters[b] for b in chunk.encode("utf-8", "surrogatepass")]
-        left, right = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-        ranks = self.ranks
-        heap = [(r, i, a, b) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if (r := ranks.get((a, b))) is not None]
+        symbols = list(chunk.encode("utf-8", "surrogatepass"))
+        count = size = len(symbols)
+        rank_of, made = self.ranks.get, self.made
+        heap = [r << 32 | i for i in range(size - 1) if (r := rank_of(symbols[i] << 32 | symbols[i + 1])) is not None]
+        if not heap:
+            return count
         heapq.heapify(heap)
-        count = len(symbols)
+        left, right = list(range(-1, size - 1)), list(range(1, size + 1))
         while heap:
-            _, i, a, b = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
             j = right[i]
-            if symbols[i] != a or j < 0 or symbols[j] != b:
+            if symbols[i] < 0 or j >= size or rank_of(symbols[i] << 32 | symbols[j]) != rank:
                 continue  # one of the two has been merged since
-            symbols[i], symbols[j] = a + b, ""
-            right[i] = right[j]
-            if right[j] >= 0:
-                left[right[j]] = i
+            symbols[i], symbols[j] = made[rank], -1
+            after = right[i] = right[j]
             count -= 1
-            for x, y in ((left[i], i), (i, right[i])):
-                if x >= 0 and y >= 0 and (r := ranks.get((symbols[x], symbols[y]))) is not None:
-                    heapq.heappush(heap, (r, x, symbols[x], symbols[y]))
+            if after < size:
+                left[after] = i
+                if (r := rank_of(symbols[i] << 32 | symbols[after])) is not None:
+                    heapq.heappush(heap, r << 32 | i)
+            before = left[i]
+            if before >= 0 and (r := rank_of(symbols[before] << 32 | symbols[i])) is not None:
+                heapq.heappush(heap, r << 32 | before)
+        return count
+
+    def remember(self, table: dict[str, int], key: str, count: int) -> int:
+        if len(table) >= REMEMBERED:
+            table.clear()
+        if len(key) < 100:
+            table[key] = count
         return count
 
+    def by_chunk(self, text: str) -> int:
+        known = self.chunks.get
+        return sum(n if (n := known(c)) is not None else self.remember(self.chunks, c, self.merged(c))
+                   for c in SPLIT.findall(text))
+
     def count(self, text: str | None) -> int:
+        """A lone space always begins a chunk, so texts are looked up word by word where spaces stand alone."""
         if not text:
             return 0
         parts = self.special.split(text) if self.special else [text]
-        known, total = self.known, len(parts) - 1
+        total, known = len(parts) - 1, self.words.get
         for part in parts:
-            for chunk in SPLIT.findall(part):
-                n = known.get(chunk)
-                if n is None:
-                    n = self.merged(chunk)
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    if len(chunk) < 100:
-                        known[chunk] = n
-                total += n
+            if CROWDED.search(part):
+                total += self.by_chunk(part)
+                continue
+            first, *words = part.split(" ")
+            total += self.by_chunk(first)
+            for word in words:
+                n = known(word)
+                total += n if n is not None else self.remember(self.words, word, self.by_chunk(" " + word))
         return total
 
 
