@@ -59,11 +59,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     return levelled.select("source", "source_size", target.alias("target"))
 
 
-def copies(docs: DataFrame, seed: int = SEED, **shares) -> DataFrame:
-    """`docs` packed in `row`, with source, size, source_size, target and the number of `copies` to take."""
+def copies(docs: DataFrame, keep: Sequence[str] = ("*",), seed: int = SEED, **shares) -> DataFrame:
+    """The columns `keep` of `docs` packed in `row`, with source, size, source_size, target and the number of `copies` to take."""
     size = F.size(split_words(F.col("text"))).cast("long")
     key = F.xxhash64("doc_id", "text")
-    packed = (docs.select(F.struct("*").alias("row"), "source", size.alias("size"), key.alias("key"))
+    packed = (docs.select(F.struct(*keep).alias("row"), "source", size.alias("size"), key.alias("key"))
                   .withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING).cast("int"))
                   .withColumn("part", F.pmod("key", F.lit(_HASH_BLOCKS)).cast("int")))
     blocks = stored(packed.groupBy(*_BLOCK).agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
@@ -98,6 +98,6 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    counted = copies(docs)
+    counted = copies(docs, keep=["doc_id"])
     return counted.select("row.doc_id", "size", "source_size", "target",
                           (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
