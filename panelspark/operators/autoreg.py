@@ -85,7 +85,7 @@ def _ar_udf(order: int | None, horizon: int):
             for key, v in zip(out, r):
                 out[key].append(v)
         return pd.DataFrame(out)
-    return fit_and_forecast
+    return fit_and_forecast.asNondeterministic()  # so that a filter on the result does not fit twice
 
 
 def fit_forecast(values: Column | str, horizon: int, order: int | None = None) -> Column:

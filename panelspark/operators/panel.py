@@ -149,10 +149,11 @@ def quality_report(current: DataFrame, sex_id: int = 3, first: int = FIRST_YEAR,
                    last: int = LAST_YEAR) -> DataFrame:
     """Per cause: unusable current rates and complete, gapped, late and constant series."""
     width = last - first + 1
-    rows = current.filter((F.col("sex_id") == sex_id) & F.col("year_id").between(first, last))
-    ok = is_valid_rate("mx")
+    rows = current.filter(F.col("sex_id") == sex_id)
+    studied = F.col("year_id").between(first, last)
+    ok = is_valid_rate("mx") & studied
     per_loc = rows.groupBy("cause_id", ENTITY).agg(
-        F.count(F.when(~ok | F.col("mx").isNull(), 1)).alias("invalid"),
+        F.count(F.when(studied & F.coalesce(~is_valid_rate("mx"), F.lit(True)), 1)).alias("invalid"),
         F.count(F.when(ok, 1)).alias("n"),
         F.min(F.when(ok, F.col("year_id"))).alias("y0"),
         F.max(F.when(ok, F.col("year_id"))).alias("y1"),

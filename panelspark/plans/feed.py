@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import feed, panel, summaries
 from panelspark.plans import common
-from panelspark.session import job_path
+from panelspark.session import job_path, source_tag
 from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
 from panelspark.sources import files, tables
 
@@ -34,7 +34,7 @@ def ingest_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = tables.mortality(spark, data_dir)
     known = tables.causes(spark, data_dir)
-    root = job_path(spark, "ingest_mortality")
+    root = job_path(spark, "ingest_mortality", source_tag(data_dir))
     flagged = feed.with_reason(raw, known).withColumn("valid", F.col("reason").isNull())
     flagged.write.mode("overwrite").partitionBy("valid", "cause_id").parquet(f"{root}/feed")
     stored = spark.read.schema(tables.MORTALITY_SCHEMA).parquet(f"{root}/feed/valid=true")
@@ -45,7 +45,7 @@ def quarantine_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows failing validation with the first rule broken, stored and read back."""
     raw = tables.mortality(spark, data_dir)
     rejected = feed.rejected_rows(raw, tables.causes(spark, data_dir))
-    return files.written(rejected, job_path(spark, "quarantine_mortality", "quarantine"))
+    return files.written(rejected, job_path(spark, "quarantine_mortality", source_tag(data_dir), "quarantine"))
 
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def county_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide chronic-respiratory panel, written as headed CSV and read back."""
     wide = panel.pivot_periods(common.cause_panel(spark, data_dir, common.CHRONIC_RESPIRATORY))
-    path = job_path(spark, "pivot_periods", "wide")
+    path = job_path(spark, "pivot_periods", source_tag(data_dir), "wide")
     wide.write.mode("overwrite").options(**files.CSV_OPTIONS).option("header", True).csv(path)
     return spark.read.schema(wide.schema).options(**files.CSV_OPTIONS) \
                 .option("header", True).csv(path)
@@ -133,7 +133,7 @@ def prefix_columns(spark: SparkSession, data_dir: str,
 
 def split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed written as one folder per cause and read back whole."""
-    path = job_path(spark, "split_by_key", "by_cause")
+    path = job_path(spark, "split_by_key", source_tag(data_dir), "by_cause")
     tables.mortality(spark, data_dir).write.mode("overwrite").partitionBy("cause_id").parquet(path)
     return spark.read.schema(tables.MORTALITY_SCHEMA).parquet(path).select(*feed.FEED_COLUMNS)
 

@@ -17,7 +17,7 @@ from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY
 from panelspark.plans import common
 from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte, pooled_model_ctes
-from panelspark.session import job_path
+from panelspark.session import job_path, source_tag
 from panelspark.sources import files
 
 CAUSE = common.CHRONIC_RESPIRATORY
@@ -56,7 +56,7 @@ def trailing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted pooled model as a one-row table, stored and read back."""
     _, model = _setup(spark, data_dir)
-    path = job_path(spark, "linear_fit", "model")
+    path = job_path(spark, "linear_fit", source_tag(data_dir), "model")
     files.save_table(model.to_frame(spark), path)
     return files.load_table(spark, path, linear.MODEL_SCHEMA)
 
@@ -64,7 +64,7 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pooled model and load it back in a separate read."""
     _, model = _setup(spark, data_dir)
-    path = job_path(spark, "model_save_load", "model")
+    path = job_path(spark, "model_save_load", source_tag(data_dir), "model")
     files.save_table(model.to_frame(spark), path)
     loaded = linear.LinearModel.from_frame(files.load_table(spark, path, linear.MODEL_SCHEMA))
     if loaded != model:
@@ -92,10 +92,13 @@ def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mse_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training MSE of the pooled model over its training examples."""
-    comp, model = _setup(spark, data_dir)
-    ex = linear.predict(common.training_examples(comp, 2005, LAGS), model)
-    return linear.mse(ex, "label", "predicted")
+    """Training MSE of the pooled model over its training examples; NULL when there are none."""
+    comp = files.stored(common.complete(spark, data_dir, CAUSE))
+    examples = common.training_examples(comp, 2005, LAGS)
+    if examples.isEmpty():
+        return linear.mse(examples.withColumn("predicted", F.lit(None).cast("double")), "label", "predicted")
+    model = common.fit_pooled(comp, **common.POOLED_25_LAGS)
+    return linear.mse(linear.predict(examples, model), "label", "predicted")
 
 
 def mse_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +157,7 @@ REPORT_SCHEMA = T.StructType([
 def write_entity_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One `year,value` report per selected county, read back."""
     rows = select_ranked(spark, data_dir)
-    path = job_path(spark, "write_entity_reports", "reports")
+    path = job_path(spark, "write_entity_reports", source_tag(data_dir), "reports")
     files.write_entity_reports(rows, path, ENTITY, "year", ["year", "value"], header=False)
     back = files.read_entity_reports(spark, path, REPORT_SCHEMA, header=False)
     return back.select(ENTITY, "year", "value")
@@ -163,7 +166,7 @@ def write_entity_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest predictions stored as one headerless folder per year, read back."""
     comp, model = _setup(spark, data_dir)
-    path = job_path(spark, "write_predictions", "predictions")
+    path = job_path(spark, "write_predictions", source_tag(data_dir), "predictions")
     files.write_predictions(_backtest(comp, model), path)
     return files.union_periods(spark, path)
 
@@ -171,7 +174,7 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """All yearly prediction folders read back as one table tagged by year."""
     comp, model = _setup(spark, data_dir)
-    path = job_path(spark, "union_periods", "predictions")
+    path = job_path(spark, "union_periods", source_tag(data_dir), "predictions")
     files.write_predictions(_backtest(comp, model), path)
     return files.union_periods(spark, path)
 
@@ -199,7 +202,7 @@ def pooled_five_lag_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     w, t, g = _fit_with_mse(spark, data_dir, common.NEOPLASMS, common.POOLED_5_LAGS)
     row = ([float(v) for v in w], t, g.n, linear.training_mse(g, w))
     df = spark.createDataFrame([row], FIT_SCHEMA)
-    path = job_path(spark, "pooled_five_lag_fit", "model")
+    path = job_path(spark, "pooled_five_lag_fit", source_tag(data_dir), "model")
     files.save_table(df, path)
     return files.load_table(spark, path, FIT_SCHEMA)
 
@@ -242,7 +245,7 @@ def pooled_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     error per year, forecasts to 2018, ranks the predicted changes and writes
     one report per county at rank 2 from either end. Returns the reports.
     """
-    root = job_path(spark, "pooled_forecast_job")
+    root = job_path(spark, "pooled_forecast_job", source_tag(data_dir))
     comp, model = _setup(spark, data_dir)
     files.save_table(model.to_frame(spark), f"{root}/model")
 

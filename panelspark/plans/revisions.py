@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelspark.functions.numeric import utc_day
 from panelspark.plans.feed import REASON_SQL
@@ -37,7 +38,8 @@ def upsert_mortality_revisions(spark: SparkSession, data_dir: str,
     (feed.filter(F.col("loaded_at") >= cut).withColumn("day", utc_day("loaded_at"))
          .withColumn("bucket", current_table.bucket_of(n_buckets))
          .write.mode("overwrite").partitionBy("day").parquet(staged))
-    incoming = spark.read.parquet(staged)
+    schema = T.StructType([*current_table.STORED_SCHEMA.fields, T.StructField("day", T.DateType())])
+    incoming = spark.read.schema(schema).parquet(staged)
     plan: dict[dt.date, set[int]] = {}
     for r in incoming.select("day", "bucket").distinct().collect():
         plan.setdefault(r["day"], set()).add(r["bucket"])
@@ -54,8 +56,7 @@ def stream_mortality_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed read as a stream and upserted into a stored current table."""
     root = job_path(spark, "stream_mortality_current", source_tag(data_dir))
     source = tables.table_path(data_dir, "mortality")
-    stream = feed_stream.feed_stream(spark, source + "*", base_path=data_dir,
-                                     max_files_per_trigger=1)
+    stream = feed_stream.feed_stream(spark, source + "*", base_path=data_dir)
     feed_stream.stream_current(spark, stream, f"{root}/current", f"{root}/checkpoint")
     return current_table.read(spark, f"{root}/current")
 
@@ -64,8 +65,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received and rejected rows per UTC day of arrival and cause, counted by a stream."""
     root = job_path(spark, "stream_load_monitor", source_tag(data_dir))
     source = tables.table_path(data_dir, "mortality")
-    stream = feed_stream.feed_stream(spark, source + "*", base_path=data_dir,
-                                     max_files_per_trigger=1)
+    stream = feed_stream.feed_stream(spark, source + "*", base_path=data_dir)
     feed_stream.stream_load_counts(spark, stream, tables.causes(spark, data_dir),
                                    f"{root}/counts", f"{root}/checkpoint")
     return feed_stream.load_monitor(spark, f"{root}/counts")

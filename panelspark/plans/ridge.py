@@ -12,7 +12,7 @@ from panelspark.operators.gram import gram_stats
 from panelspark.operators.panel import ENTITY, year_value
 from panelspark.plans import common
 from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
-from panelspark.session import job_path
+from panelspark.session import job_path, source_tag
 from panelspark.sources import files
 
 FEATURE_YEARS = (2011, 2012, 2013)
@@ -97,7 +97,7 @@ TRACE_SCHEMA = T.StructType([
 
 def ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise, split, fit by descent; weights and cost every tenth epoch, final stored."""
-    root = job_path(spark, "ridge_job")
+    root = job_path(spark, "ridge_job", source_tag(data_dir))
     _, _, g = _parts(spark, data_dir)
     beta, trace = ridge.descent_path(g, PENALTY, RATE, EPOCHS)
     files.save_table(spark.createDataFrame([([float(v) for v in beta],)], "beta array<double>"),

@@ -19,11 +19,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelspark.operators.feed import KEY, current_rows
 from panelspark.sources.tables import MORTALITY_SCHEMA
 
 DEFAULT_BUCKETS = 64
+# Declared, so that a table without any row yet can be read like any other.
+STORED_SCHEMA = T.StructType([*MORTALITY_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
 COLUMNS = list(KEY) + [c for c in MORTALITY_SCHEMA.fieldNames() if c not in KEY]
 
 
@@ -66,7 +69,7 @@ def merge(spark: SparkSession, path: str, batch: DataFrame, n_buckets: int = DEF
     picked = list(buckets) if buckets is not None else touched_buckets(incoming, n_buckets)
     if not picked:
         return
-    existing = (spark.read.schema(MORTALITY_SCHEMA).parquet(path)
+    existing = (spark.read.schema(STORED_SCHEMA).parquet(path)
                 .filter(F.col("bucket").isin(picked)).select(*MORTALITY_SCHEMA.fieldNames()))
     merged = _stored(existing.unionByName(incoming), n_buckets)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

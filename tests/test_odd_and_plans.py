@@ -9,8 +9,8 @@ import duckdb
 import pytest
 
 from compare import assert_same_rows
-from conftest import TABLES, data_root
 from panelspark.plans import autoregressive, covariates, feed, pooled, topics
+from table_data import TABLES, data_root
 
 
 @pytest.fixture(scope="module")
