@@ -119,8 +119,12 @@ def judge(docs: DataFrame, model: DataFrame, threshold: float = THRESHOLD, bucke
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    judged = judge(docs, stored(fit(docs, labels)))
+    """The documents that pass, with their own columns.
+
+    Verdicts are stored before filtering: a filter on `kept` would otherwise
+    move below the projections and work out every measure several times.
+    """
+    judged = stored(judge(docs, stored(fit(docs, labels))).select("row", "kept"))
     return judged.where("kept").select(*add_columns(judged, "row"))
 
 
