@@ -36,7 +36,8 @@ from panelspark.llm.text import add_columns, read_table
 from panelspark.sources.files import stored
 
 SHINGLE = 5
-BUCKET_SHINGLES = 3_000_000
+BUCKET_SHINGLES = 1_000_000
+PORTION_CHARACTERS = 4_000_000
 BLOCK = 1_500
 LARGEST_SMALL = 12
 BROADCAST_ROWS = 1_000_000
@@ -62,6 +63,14 @@ def must_share(n: int | Column, m: int | Column) -> int | Column:
     return -(-4 * (n + m) // 9)
 
 
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that the shingles of one frame fit in little memory."""
+    for batch in batches:
+        ends = batch["text"].str.len().cumsum()
+        for _, part in batch.groupby(ends // PORTION_CHARACTERS):
+            yield part
+
+
 def set_sizes(docs: DataFrame) -> DataFrame:
     """doc_id, text `key` (NULL without words) and number of shingles of every document."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +93,7 @@ def lone_shingles(texts: DataFrame, total: int) -> DataFrame:
     buckets = max(1, -(-total // BUCKET_SHINGLES))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             batch = batch.drop_duplicates("key")
             sets = [shingles(t) for t in batch["text"]]
             if not sum(map(len, sets)):
@@ -125,7 +134,7 @@ def candidate_sets(texts: DataFrame, sizes: DataFrame) -> DataFrame:
     picked = texts.join(F.broadcast(may) if few else may, "key").dropDuplicates(["key"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             yield pd.DataFrame({"key": batch["key"], "n": batch["n"], "tokens": [shingles(t) for t in batch["text"]]})
 
     return stored(picked.select("key", "n", "text").mapInPandas(run, "key long, n long, tokens array<long>"))
@@ -192,7 +201,7 @@ def forest(group: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((len(left), len(right)), np.float32)
-    width = 4096
+    width = 2048
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [start, start + width])
         held = np.zeros((len(group), width), np.float32)
