@@ -14,7 +14,8 @@ of stretches that cover exactly the assistant's texts.
 
 NULL roles and texts count as empty. Turns are ordered by number, then role
 and text; turns without a number come last. Repeated turns all stay. Empty
-input gives an empty result.
+input gives an empty result. Messages that answer each other in a circle have
+no root and are left out.
 """
 
 from __future__ import annotations
@@ -54,32 +55,43 @@ def reply_chains(turns: DataFrame) -> DataFrame:
                 .withColumn("parent", F.when(F.col("node") > 1, F.col("node") - 1)).withColumn("score", F.lit(0.0))
 
 
-def jump_tables(links: DataFrame) -> list[DataFrame]:
-    """For k = 0, 1, ...: each message's ancestor 2^k replies up, and the sum of scores on the way."""
-    tables = [stored(links.select("tree", "node", F.col("parent").alias("up"), F.col("score").alias("total"),
-                                  F.lit(1).alias("steps")))]
-    while tables[-1].where("up is not null").limit(1).count():
-        low, high = tables[-1].alias("low"), tables[-1].alias("high")
+def jump_tables(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Jumps of 1, 2, 4, ... replies up, and every message's path to its root.
+
+    A jump table holds only the messages that have an ancestor that far up, with
+    the scores on the way. A path is complete once it reaches a root, so the long
+    paths of a few deep trees cost nothing for the messages of shallow ones.
+    """
+    columns = ["tree", "node", "up", "total", "steps"]
+    first = stored(links.select("tree", "node", F.col("parent").alias("up"), F.col("score").alias("total"),
+                                F.lit(1).alias("steps")))
+    deepest = first.count()
+    open_, complete, jumps = first.where("up is not null"), first.where("up is null"), []
+    while 1 << len(jumps) <= deepest and open_.limit(1).count():
+        jumps.append(open_)
+        low, high = open_.alias("low"), open_.union(complete).alias("high")
         met = F.col("low.tree").eqNullSafe(F.col("high.tree")) & (F.col("low.up") == F.col("high.node"))
-        tables.append(stored(low.join(high, met, "left").select(
+        longer = stored(low.join(high, met, "left").select(
             "low.tree", "low.node", F.col("high.up").alias("up"),
             (F.col("low.total") + F.coalesce("high.total", F.lit(0.0))).alias("total"),
-            (F.col("low.steps") + F.coalesce("high.steps", F.lit(0))).alias("steps"))))
-    return tables
+            (F.col("low.steps") + F.coalesce("high.steps", F.lit(0))).alias("steps")))
+        complete = complete.union(longer.where("up is null").select(*columns))
+        open_ = longer.where("up is not null")
+    return jumps, complete
 
 
 def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, leaf, node, back): the messages of the `branches` best paths of each tree, `back` steps from the leaf."""
-    jumps = jump_tables(links)
+    jumps, complete = jump_tables(links)
     parents = links.where("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
     same = lambda a, b, up: F.col(f"{a}.tree").eqNullSafe(F.col(f"{b}.tree")) & (F.col(f"{a}.node") == F.col(f"{b}.{up}"))
-    leaves = jumps[-1].alias("a").join(parents.alias("b"), same("a", "b", "node"), "left_anti")
+    leaves = complete.alias("a").join(parents.alias("b"), same("a", "b", "node"), "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy((F.col("total") / F.col("steps")).desc(), "node"))
     paths = leaves.withColumn("rank", rank).where(F.col("rank") <= branches).select(
         "tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("back"))
-    for k, jump in enumerate(jumps[:-1]):
+    for k, jump in enumerate(jumps):
         paths = stored(paths)
-        higher = (paths.alias("a").join(jump.where("up is not null").alias("b"), same("a", "b", "node"))
+        higher = (paths.alias("a").join(jump.alias("b"), same("a", "b", "node"))
                        .select("a.tree", "a.leaf", F.col("b.up").alias("node"), (F.col("a.back") + (1 << k)).alias("back")))
         paths = paths.union(higher)
     return paths
