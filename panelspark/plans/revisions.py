@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelspark.functions.numeric import utc_day
 from panelspark.plans.feed import REASON_SQL
@@ -18,54 +17,37 @@ DEFAULT_CUTOFF = dt.datetime(2016, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def upsert_mortality_revisions(spark: SparkSession, data_dir: str,
-                               cutoff: dt.datetime = DEFAULT_CUTOFF,
-                               n_buckets: int = current_table.DEFAULT_BUCKETS,
-                               days_per_commit: int = 31) -> DataFrame:
-    """Build the table from loads before `cutoff`, then merge the later days in day order.
-
-    The later loads are staged once, partitioned by UTC day. Daily batches are
-    merged in day order, `days_per_commit` consecutive days per write; each
-    write rewrites only the buckets its days touch. Because the merge rule is
-    associative, commutative and idempotent, a group of days gives the same
-    table as merging its days one by one; `days_per_commit=1` commits every
-    day on its own.
+                               cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Build the table from loads before `cutoff`, then merge each later UTC day as a batch of its own.
+
+    Loads without a time count as the oldest and belong to the first table.
     """
-    root = job_path(spark, "upsert_mortality_revisions", source_tag(data_dir))
-    table, staged = f"{root}/current", f"{root}/incoming"
+    table = job_path(spark, "upsert_mortality_revisions", source_tag(data_dir), "table")
     feed = tables.mortality(spark, data_dir)
-    cut = F.lit(cutoff).cast("timestamp")
-    current_table.create(feed.filter(F.col("loaded_at") < cut), table, n_buckets)
-    (feed.filter(F.col("loaded_at") >= cut).withColumn("day", utc_day("loaded_at"))
-         .withColumn("bucket", current_table.bucket_of(n_buckets))
-         .write.mode("overwrite").partitionBy("day").parquet(staged))
-    schema = T.StructType([*current_table.STORED_SCHEMA.fields, T.StructField("day", T.DateType())])
-    incoming = spark.read.schema(schema).parquet(staged)
-    plan: dict[dt.date, set[int]] = {}
-    for r in incoming.select("day", "bucket").distinct().collect():
-        plan.setdefault(r["day"], set()).add(r["bucket"])
-    days = sorted(plan)
-    for start in range(0, len(days), days_per_commit):
-        group = days[start:start + days_per_commit]
-        batch = incoming.filter(F.col("day").isin(group)).drop("day", "bucket")
-        buckets = sorted(set().union(*(plan[d] for d in group)))
-        current_table.merge(spark, table, batch, n_buckets, buckets)
+    later = F.coalesce(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp"), F.lit(False))
+    current_table.create(feed.filter(~later), table)
+    current_table.merge(spark, table, feed.filter(later), utc_day("loaded_at"))
     return current_table.read(spark, table)
 
 
+def _stream(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
+    """The feed as a stream, and the folder for the job's state."""
+    source = tables.table_path(data_dir, "mortality")
+    root = feed_stream.state_folder(spark, source, job_path(spark, job, source_tag(data_dir)))
+    only = f"{source[:-1]}[{source[-1]}]"  # streams take a single file only as a pattern; this matches no other
+    return feed_stream.feed_stream(spark, only, base_path=data_dir), root
+
+
 def stream_mortality_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed read as a stream and upserted into a stored current table."""
-    root = job_path(spark, "stream_mortality_current", source_tag(data_dir))
-    source = tables.table_path(data_dir, "mortality")
-    stream = feed_stream.feed_stream(spark, source + "*", base_path=data_dir)
+    stream, root = _stream(spark, data_dir, "stream_mortality_current")
     feed_stream.stream_current(spark, stream, f"{root}/current", f"{root}/checkpoint")
     return current_table.read(spark, f"{root}/current")
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received and rejected rows per UTC day of arrival and cause, counted by a stream."""
-    root = job_path(spark, "stream_load_monitor", source_tag(data_dir))
-    source = tables.table_path(data_dir, "mortality")
-    stream = feed_stream.feed_stream(spark, source + "*", base_path=data_dir)
+    stream, root = _stream(spark, data_dir, "stream_load_monitor")
     feed_stream.stream_load_counts(spark, stream, tables.causes(spark, data_dir),
                                    f"{root}/counts", f"{root}/checkpoint")
     return feed_stream.load_monitor(spark, f"{root}/counts")

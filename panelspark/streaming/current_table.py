@@ -1,76 +1,79 @@
-"""A stored table of current values, maintained by merging batches into it.
-
-The table is Parquet partitioned by `bucket`, a hash of (location, cause).
-Merging a batch rewrites only the buckets the batch touches, using Spark's
-dynamic partition overwrite: the touched buckets are read, combined with the
-batch, reduced to one row per key, and swapped in. Untouched buckets are
-never read or written.
-
-The merge keeps, per key, the row with the latest loaded_at, then the
-largest mx (NULL lowest), the same rule as `feed.current_rows`. That rule is
-associative, commutative and idempotent, so batches may arrive in any order,
-and a batch merged twice (for instance replayed after a failure) changes
-nothing.
+"""A stored table of current values, maintained by adding batches to it.
+
+Every batch is stored in a folder of its own, named by the batch, and never
+touches the others: a merge writes only its own rows, and a batch that comes
+again replaces itself. Readers take the latest row per key over all batches by
+the rule of `feed.current_rows`, so batches may arrive in any order.
+
+`fold` writes the current rows as a new generation and publishes it with one
+rename. A stop before the rename leaves the old generation in use. Earlier
+generations stay on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.operators.feed import KEY, current_rows
 from panelspark.sources.tables import MORTALITY_SCHEMA
 
-DEFAULT_BUCKETS = 64
+BASE = "base"
+PLACE = ("generation", "batch")
 # Declared, so that a table without any row yet can be read like any other.
-STORED_SCHEMA = T.StructType([*MORTALITY_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+STORED_SCHEMA = T.StructType([*MORTALITY_SCHEMA.fields, T.StructField("generation", T.IntegerType()),
+                              T.StructField("batch", T.StringType())])
 COLUMNS = list(KEY) + [c for c in MORTALITY_SCHEMA.fieldNames() if c not in KEY]
 
 
-def bucket_of(n_buckets: int):
-    return F.pmod(F.xxhash64("location_id", "cause_id"), F.lit(n_buckets)).cast("int")
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _file_system(spark, path)
+    return fs.exists(folder)
+
 
+def generation(spark: SparkSession, path: str) -> int:
+    """The generation in use: the newest one, 0 for a table that was never folded."""
+    fs, folder = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max((int(n.split("=")[1]) for n in names if n.startswith("generation=")), default=0)
 
-def _stored(rows: DataFrame, n_buckets: int) -> DataFrame:
-    return current_rows(rows).select(*COLUMNS).withColumn("bucket", bucket_of(n_buckets))
 
+def _placed(rows: DataFrame, number: int, batch: Column) -> DataFrame:
+    """One row per key and batch, gathered by batch into files of a useful size."""
+    named = rows.select(*MORTALITY_SCHEMA.fieldNames(), batch.cast("string").alias("batch"))
+    return (current_rows(named, (*KEY, "batch")).withColumn("generation", F.lit(number))
+            .select(*COLUMNS, *PLACE).hint("rebalance", "batch"))
 
-def create(rows: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+
+def create(rows: DataFrame, path: str) -> None:
     """Write the current rows of `rows` as a new table, replacing any at `path`."""
-    _stored(rows, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    _placed(rows, 0, F.lit(BASE)).write.mode("overwrite").partitionBy(*PLACE).parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def merge(spark: SparkSession, path: str, rows: DataFrame, batch: Column) -> None:
+    """Add rows to the table in the batches that the expression `batch` names, all in one write."""
+    (_placed(rows, generation(spark, path), batch).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PLACE).parquet(path))
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The stored current rows (without the bucket column)."""
-    return spark.read.schema(MORTALITY_SCHEMA).parquet(path).select(*COLUMNS)
-
-
-def touched_buckets(batch: DataFrame, n_buckets: int) -> list[int]:
-    """Bucket numbers a batch falls into (at most n_buckets values reach the driver)."""
-    return sorted(r[0] for r in batch.select(bucket_of(n_buckets)).distinct().collect())
-
-
-def merge(spark: SparkSession, path: str, batch: DataFrame, n_buckets: int = DEFAULT_BUCKETS,
-          buckets: Iterable[int] | None = None) -> None:
-    """Upsert a batch of feed rows into the table, rewriting only touched buckets."""
-    incoming = batch.select(*[F.col(c) for c in MORTALITY_SCHEMA.fieldNames()])
-    if not exists(spark, path):
-        create(incoming, path, n_buckets)
-        return
-    picked = list(buckets) if buckets is not None else touched_buckets(incoming, n_buckets)
-    if not picked:
-        return
-    existing = (spark.read.schema(STORED_SCHEMA).parquet(path)
-                .filter(F.col("bucket").isin(picked)).select(*MORTALITY_SCHEMA.fieldNames()))
-    merged = _stored(existing.unionByName(incoming), n_buckets)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(path))
+    """The current rows over all batches."""
+    held = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("generation") == generation(spark, path))
+    return current_rows(held.drop(*PLACE)).select(*COLUMNS)
+
+
+def fold(spark: SparkSession, path: str) -> None:
+    """Replace the batches by one base; run it between merges, when reading them all gets slow."""
+    number, staged = generation(spark, path) + 1, f"{path}/_folding-{uuid.uuid4().hex}"
+    read(spark, path).withColumn("batch", F.lit(BASE)).write.partitionBy("batch").parquet(staged)
+    fs, source = _file_system(spark, staged)
+    if not fs.rename(source, _file_system(spark, f"{path}/generation={number}")[1]):
+        raise OSError(f"could not publish generation {number} of {path}")

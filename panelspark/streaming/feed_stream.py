@@ -37,11 +37,29 @@ def feed_stream(spark: SparkSession, source: str, base_path: str | None = None,
     return reader.parquet(source)
 
 
-def stream_current(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str,
-                   n_buckets: int = current_table.DEFAULT_BUCKETS) -> None:
+def state_folder(spark: SparkSession, source: str, root: str) -> str:
+    """The folder under `root` for the tables and checkpoint of a stream over `source`.
+
+    A stream never reads a file name twice. So the files that it was given are
+    listed here with size and time, and once one of them has changed or gone, the
+    stream starts afresh in a new folder. New files continue in the same one.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    number = 0
+    while current_table.exists(spark, f"{root}/{number}/files"):
+        known = spark.read.schema(files.schema).parquet(f"{root}/{number}/files")
+        if known.join(files, files.columns, "left_anti").isEmpty():
+            files = files.join(known, files.columns, "left_anti")
+            break
+        number += 1
+    files.write.mode("append").parquet(f"{root}/{number}/files")
+    return f"{root}/{number}"
+
+
+def stream_current(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Merge every micro-batch of the feed into the stored table until the input is drained."""
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        current_table.merge(batch.sparkSession, table_path, batch, n_buckets)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        current_table.merge(batch.sparkSession, table_path, batch, F.lit(f"stream-{batch_id}"))
 
     query = (stream.writeStream.foreachBatch(upsert)
                    .option("checkpointLocation", checkpoint)

@@ -33,10 +33,10 @@ def test_quality_report_lists_causes_outside_the_study_years(spark):
     assert got == {7: (0, 0), 8: (0, 1)}
 
 
-@pytest.mark.parametrize("year", [2015, 2019])
+@pytest.mark.parametrize("year", [2015, 2017, 2019])
 def test_upsert_works_for_cutoffs_outside_the_loads(spark, few_rates, year):
     cutoff = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
-    table = revisions.upsert_mortality_revisions(spark, few_rates, cutoff, n_buckets=2, days_per_commit=1000)
+    table = revisions.upsert_mortality_revisions(spark, few_rates, cutoff)
     current = feed.mortality_current(spark, few_rates)
     assert table.select(*current.columns).exceptAll(current).isEmpty() and table.count() == current.count()
 

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from panelspark.operators import feed
+from panelspark.plans import revisions
 from panelspark.streaming import current_table, feed_stream
 
 DDL = ("location_id bigint, location_name string, fips bigint, cause_id bigint, "
@@ -42,9 +43,31 @@ def test_merges_match_current_in_any_order_and_repeated(spark):
     for order in ([0, 1, 2], [2, 0, 1]):
         path = os.path.join(root, f"t{order[0]}")
         for k in order:
-            current_table.merge(spark, path, parts[k], n_buckets=8)
-        current_table.merge(spark, path, parts[order[-1]], n_buckets=8)
+            current_table.merge(spark, path, parts[k], F.lit(k))
+        current_table.merge(spark, path, parts[order[-1]], F.lit(order[-1]))
         assert as_set(current_table.read(spark, path)) == want
+        current_table.fold(spark, path)
+        current_table.merge(spark, path, parts[0], F.lit(0))
+        assert current_table.generation(spark, path) == 1
+        assert as_set(current_table.read(spark, path)) == want
+
+
+def test_merge_leaves_other_batches_alone(spark, tmp_path):
+    rows, path = invented_feed(spark), str(tmp_path / "table")
+    current_table.create(rows, path)
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("batch=base/*.parquet")}
+    before = files()
+    current_table.merge(spark, path, rows.limit(5), F.lit("late"))
+    assert before and files() == before
+
+
+def test_replaced_feed_file_is_noticed(spark, tmp_path):
+    rows, folder = invented_feed(spark), str(tmp_path)
+    for part in (rows.where("location_id < 3"), rows):
+        part.toPandas().to_parquet(f"{folder}/mortality.parquet", coerce_timestamps="us", index=False)
+        want = as_set(feed.current_rows(spark.read.schema(DDL).parquet(f"{folder}/mortality.parquet")))
+        for _ in range(2):
+            assert as_set(revisions.stream_mortality_current(spark, folder)) == want
 
 
 def test_stream_restart_resumes_without_loss(spark):
@@ -54,11 +77,11 @@ def test_stream_restart_resumes_without_loss(spark):
     for k in range(4):
         rows.filter(F.col("_f") == k).drop("_f").coalesce(1).write.parquet(f"{src}/part{k}")
         stream = feed_stream.feed_stream(spark, f"{src}/*", max_files_per_trigger=1)
-        feed_stream.stream_current(spark, stream, table, ckpt, n_buckets=8)
+        feed_stream.stream_current(spark, stream, table, ckpt)
     want = as_set(feed.current_rows(rows.drop("_f")))
     assert as_set(current_table.read(spark, table)) == want
     stream = feed_stream.feed_stream(spark, f"{src}/*", max_files_per_trigger=1)
-    feed_stream.stream_current(spark, stream, table, ckpt, n_buckets=8)
+    feed_stream.stream_current(spark, stream, table, ckpt)
     assert as_set(current_table.read(spark, table)) == want
 
 
