@@ -62,8 +62,16 @@ def union_periods(spark: SparkSession, path: str) -> DataFrame:
 
 def write_entity_reports(rows: DataFrame, path: str, entity: str, order: str,
                          columns: Sequence[str], header: bool) -> None:
-    """One report file per entity, rows in `order`, in a folder named by the entity."""
+    """One report per entity, rows in `order`: the file `<entity>=<id>/<id>.csv`."""
     write_partitioned_csv(rows.select(entity, *columns), path, entity, header, order=[order])
+    jvm, conf = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    for part in fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, f"{entity}=*/part-*.csv")) or []:
+        home = part.getPath().getParent()
+        name = home.getName().removeprefix(f"{entity}=")
+        if not fs.rename(part.getPath(), jvm.org.apache.hadoop.fs.Path(home, f"{name}.csv")):
+            raise OSError(f"could not name the report of {name}")
 
 
 def read_entity_reports(spark: SparkSession, path: str, schema: T.StructType,

@@ -10,6 +10,7 @@ import pytest
 from panelspark.functions.keys import float_code_text
 from panelspark.operators import panel
 from panelspark.plans import autoregressive, covariates, feed, pooled, revisions
+from panelspark.sources import files
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +56,11 @@ def test_results_of_two_folders_can_both_be_read(spark, sf0001, sf001):
 def test_each_series_is_fitted_once(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_reports_are_named_by_their_entity(spark, tmp_path):
+    rows = spark.createDataFrame([(7, 1981, 2.0), (7, 1980, 1.0), (9, 1980, 3.0)], "id long, year int, value double")
+    for _ in range(2):
+        files.write_entity_reports(rows, str(tmp_path / "reports"), "id", "year", ["year", "value"], header=False)
+        reports = {p.name: p.read_text() for p in tmp_path.rglob("*.csv")}
+        assert reports == {"7.csv": "1980,1.0\n1981,2.0\n", "9.csv": "1980,3.0\n"}
