@@ -7,9 +7,10 @@ same subset. Large sets scan inverted lists, from their rarest shingle on and
 only as far as a partner cannot avoid. The size at which one method takes over
 is the one with the least estimated work.
 
-Three things keep the lists short. Shingles that occur in one text only are
-counted first, and a text with more than a fifth of them can have no partner,
-so most texts leave the join after one pass. Lists are used only to gather
+Three things keep the lists short. First, two fifths of each text's shingles,
+the smallest by hash, are held against those of all others. A text that meets
+too few of its own there can have no partner, so most texts leave the join
+after one pass. Lists are used only to gather
 families of texts that may link; the links inside a family are then verified
 exactly, in blocks of bounded size, and each block reports a spanning forest
 of its links, never all pairs. Components of these links are those of all links.
@@ -84,52 +85,88 @@ def set_sizes(docs: DataFrame) -> DataFrame:
                  .withColumn("key", F.when(F.col("n_shingles") > 0, F.col("key"))))
 
 
-def lone_shingles(texts: DataFrame, total: int) -> DataFrame:
-    """(key, lone): how many shingles of each text occur in no other text.
+def least_common(n: int) -> int:
+    """How many of its common shingles a set of size n shows within its prefix."""
+    return max(1, n // 5)
 
-    Shingles travel packed by hash bucket. One that several texts of a batch
-    share travels once, marked as shared, so common passages stay cheap.
+
+def prefix(ordered: np.ndarray) -> np.ndarray:
+    """The first shingles of a set, by hash.
+
+    Linked sets share four fifths of each, so the prefixes of both hold the
+    first `least_common` of the shared ones (of the smaller set's count).
     """
-    buckets = max(1, -(-total // BUCKET_SHINGLES))
+    n = len(ordered)
+    return ordered[:n - -(-4 * n // 5) + least_common(n)]
+
+
+def dealt(by: np.ndarray, buckets: int, **columns: np.ndarray) -> pd.DataFrame:
+    """The columns packed as bytes, one row for each remainder of `by`."""
+    order = np.argsort(by % buckets, kind="stable")
+    used, starts = np.unique((by % buckets)[order], return_index=True)
+    return pd.DataFrame({"bucket": used} | {
+        name: [part.tobytes() for part in np.split(c[order], starts[1:])][:len(used)] for name, c in columns.items()})
+
+
+def unpacked(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.int64)
+
+
+def summed(keys: np.ndarray, times: np.ndarray) -> dict[str, np.ndarray]:
+    keys, at = np.unique(keys, return_inverse=True)
+    return {"keys": keys, "times": np.bincount(at, times, len(keys)).astype(np.int64)}
+
+
+def shared_shingles(texts: DataFrame, total: int) -> DataFrame:
+    """(key, shared): at least how many shingles of each text's prefix are in the prefix of another text.
+
+    Shingles travel packed by hash bucket. What several texts of a batch share
+    is counted there and travels once, marked as shared, so common passages
+    stay cheap. Copies of a text in several batches can raise its count.
+    """
+    buckets = max(1, -(-2 * total // (5 * BUCKET_SHINGLES)))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             batch = batch.drop_duplicates("key")
-            sets = [shingles(t) for t in batch["text"]]
-            if not sum(map(len, sets)):
-                continue
+            sets = [prefix(shingles(t)) for t in batch["text"]]
             owner = np.repeat(batch["key"].to_numpy(np.int64), [len(s) for s in sets])
-            token, first, times = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            token, first, at, times = np.unique(np.concatenate(sets), return_index=True, return_inverse=True,
+                                                return_counts=True)
+            here = summed(owner[times[at] > 1], np.ones(np.count_nonzero(times[at] > 1)))
             owner = np.where(times > 1, _SHARED, owner[first])
-            order = np.lexsort((first, token % buckets))  # texts stay together within a bucket
-            token, owner = token[order], owner[order]
-            ends = np.searchsorted(token % buckets, np.arange(buckets + 1))
-            used = [b for b in range(buckets) if ends[b] < ends[b + 1]]
-            yield pd.DataFrame({"bucket": used, "tokens": [token[ends[b]:ends[b + 1]].tobytes() for b in used],
-                                "owners": [owner[ends[b]:ends[b + 1]].tobytes() for b in used]})
+            near = np.argsort(first)  # shingles of a text stay together, which packs well
+            yield dealt(token[near], buckets, tokens=token[near], owners=owner[near]).assign(keys=b"", times=b"")
+            yield dealt(here["keys"], buckets, **here).assign(tokens=b"", owners=b"")
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        token = np.frombuffer(b"".join(group["tokens"]), np.int64)
-        owner = np.frombuffer(b"".join(group["owners"]), np.int64)
-        order = np.argsort(token)
+        token, owner = unpacked(group["tokens"]), unpacked(group["owners"])
+        order = np.lexsort((owner, token))
         token, owner = token[order], owner[order]
-        starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
-        least, most = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
-        keys, lone = np.unique(least[(least == most) & (least != _SHARED)], return_counts=True)
-        return pd.DataFrame({"key": keys, "lone": lone})
+        at = np.cumsum(np.r_[0, token[1:] != token[:-1]])[:len(token)]
+        several = np.zeros(len(token), bool)
+        several[at[1:][(token[1:] == token[:-1]) & (owner[1:] != owner[:-1])]] = True
+        met = owner[several[at] & (owner != _SHARED)]
+        found = summed(np.r_[met, unpacked(group["keys"])], np.r_[np.ones(len(met)), unpacked(group["times"])])
+        return dealt(found["keys"], buckets, **found)
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        found = summed(unpacked(group["keys"]), unpacked(group["times"]))
+        return pd.DataFrame({"key": found["keys"], "shared": found["times"]})
 
-    packed = texts.select("key", "text").mapInPandas(pack, "bucket int, tokens binary, owners binary")
-    counted = packed.groupBy("bucket").applyInPandas(count, "key long, lone long")
-    return counted.groupBy("key").agg(F.sum("lone").alias("lone"))
+    packed = texts.select("key", "text").mapInPandas(
+        pack, "bucket long, tokens binary, owners binary, keys binary, times binary")
+    counted = packed.groupBy("bucket").applyInPandas(count, "bucket long, keys binary, times binary")
+    return counted.groupBy("bucket").applyInPandas(add, "key long, shared long")
 
 
 def candidate_sets(texts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(key, n, tokens) of the texts that may have a partner: at most a fifth of their shingles are their own."""
+    """(key, n, tokens) of the texts that may have a partner: enough of their prefix is in other prefixes."""
     distinct = sizes.where("key is not null").groupBy("key").agg(F.first("n_shingles").alias("n"))
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    lone = lone_shingles(texts, total)
-    may = stored(distinct.join(lone, "key", "left")
-                         .where(F.coalesce("lone", F.lit(0)) <= F.floor(F.col("n") / 5)).select("key", "n"))
+    smallest_partner = F.ceil(4 * F.col("n") / 5)
+    may = stored(distinct.join(shared_shingles(texts, total), "key")
+                         .where(F.col("shared") >= F.greatest(F.lit(1), F.floor(smallest_partner / 5))).select("key", "n"))
     few = may.count() <= BROADCAST_ROWS
     picked = texts.join(F.broadcast(may) if few else may, "key").dropDuplicates(["key"])
 

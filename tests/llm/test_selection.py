@@ -184,3 +184,17 @@ def test_components_of_a_long_chain(spark):
         spark.createDataFrame([(1000, 2000)], "a long, b long"))
     got = {r["node"]: r["component"] for r in components(links).collect()}
     assert got == {i: 0 for i in range(301)} | {1000: 1000, 2000: 1000}
+
+
+def test_prefix_counts_miss_no_linked_text(spark, monkeypatch):
+    """Linked texts meet the needed count over many buckets and batches; texts alone report nothing."""
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 50)
+    rows = [(k, " ".join([*prose(120, k % 10).split()[k // 10:], f"end{k}"])) for k in range(40)]
+    rows += [(100, prose(90, 77)), (101, "two words"), (102, "")]
+    texts = spark.createDataFrame(rows, "key long, text string").repartition(5)
+    sets = {k: set(jaccard_join.shingles(t).tolist()) for k, t in rows}
+    shared = {r["key"]: r["shared"] for r in jaccard_join.shared_shingles(texts, sum(map(len, sets.values()))).collect()}
+    for k, own in sets.items():
+        partners = [o for j, o in sets.items() if j != k and own and 100 * len(own & o) >= 80 * len(own | o)]
+        assert not partners or shared[k] >= jaccard_join.least_common(-(-4 * len(own) // 5))
+    assert len([k for k in shared if k >= 100]) == 0
