@@ -2,10 +2,15 @@
 
 A page is cut into blocks at block-level tags; menus, forms, scripts and other
 parts that never hold the article are left out by tag or class name. A first
-pass judges each block by length, stop-word density and link density. Short
-blocks stay undecided and, in a second pass, take the label of the nearest
-decided neighbour in their part of the page. Blocks inside an article element
-need less proof than others.
+pass judges every block of the page by length, stop-word density and link
+density. Short and doubtful blocks stay undecided and, in a second pass, take
+the label of the nearest decided neighbour on their side of the article's edge.
+A heading above kept text is kept.
+
+An article element is a hint, no more: its blocks need less proof, and few stop
+words alone do not rule them out. Text outside it is judged all the same, and
+articles that are reader comments, teasers or adverts by their class name, or
+that stand among such, are left out.
 
 NULL, empty and tag-only pages give an empty text. Unclosed tags and cut-off
 pages are read as far as they go.
@@ -13,7 +18,7 @@ pages are read as far as they go.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -38,6 +43,13 @@ STOP_WORDS = frozenset("""a an and are as at be by for from has have he in is it
 were which will with you not but der die das den dem des ein eine einer einem und ist nicht mit von zu im auf für sich auch als
 an bei oder wie le la les un une des du de et est en que qui dans pour pas par sur au aux avec ce il elle ne se son el los las una
 uno del y es por con para su se lo como más al no""".split())
+# Class names that tell what a page or post has or is about, not what the element is.
+DESCRIPTIVE = regex.compile(
+    r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without|category|tag)[_-]\S*|comments?-(?:open|closed)(?!\S))", regex.I)
+# Parts that hold articles of their own. An article elsewhere in a skipped part shows that the part was not closed.
+HOLDER_TAGS = frozenset("article aside footer".split())
+HOLDER_CLASS = regex.compile(r"(?:^|[\s_-])(?:comments?|disqus|related)(?:$|[\s_-])|(?:^|\s)(?:promo|sidebar|sponsor\w*)(?:$|[\s_-])", regex.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SHORT, LONG = 70, 200
 
 
@@ -47,16 +59,31 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    heading: bool = False
+
+
+@dataclass
+class Skipped:
+    """An open element that is left out, with the number of open elements of its tag."""
+
+    tag: str
+    holder: bool
+    depth: int = 1
+
+
+def matches(pattern: regex.Pattern, names: str) -> bool:
+    return bool(pattern.search(names) and pattern.search(DESCRIPTIVE.sub(" ", names)))
 
 
 class BlockReader(HTMLParser):
-    """Collects the blocks of a page in order."""
+    """Collects the blocks of a page in order. Without `holders`, an article ends any skipped part."""
 
-    def __init__(self):
+    def __init__(self, holders: bool = True):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.block = Block(False)
-        self.skipping, self.depth = "", 0
+        self.holders = holders
+        self.skipped: list[Skipped] = []
         self.main = self.links = 0
 
     def end_block(self) -> None:
@@ -66,20 +93,27 @@ class BlockReader(HTMLParser):
         self.block = Block(self.main > 0)
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("article", "main"):
-            self.skipping = ""  # an unclosed advert does not swallow the article
-        if self.skipping:
-            self.depth += tag == self.skipping
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        holder = self.holders and tag not in VOID_TAGS and tag not in ("html", "body", "main") and (
+            tag in HOLDER_TAGS - {"article"} or matches(HOLDER_CLASS, names))
+        unwanted = tag == "article" and matches(SKIPPED_CLASS, names)
+        if tag == "main" or (tag == "article" and not unwanted and not any(s.holder for s in self.skipped)):
+            self.skipped = []  # an unclosed advert does not swallow the article
+        if self.skipped:
+            if holder and not self.skipped[-1].holder:
+                self.skipped.append(Skipped(tag, True))
+            else:
+                self.skipped[-1].depth += tag == self.skipped[-1].tag
             return
         if tag in BLOCK_TAGS:
             self.end_block()
+            self.block.heading = tag in HEADINGS
         elif tag == "br":
             self.block.pieces.append(" ")
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         outer = tag == "header" and not self.main
-        if tag not in VOID_TAGS and tag not in ("html", "body", "article", "main") and (
-                tag in SKIPPED_TAGS or outer or (names and SKIPPED_CLASS.search(names))):
-            self.skipping, self.depth = tag, 1
+        if unwanted or (tag not in VOID_TAGS and tag not in ("html", "body", "article", "main") and (
+                tag in SKIPPED_TAGS or outer or matches(SKIPPED_CLASS, names))):
+            self.skipped = [Skipped(tag, holder or unwanted)]
         elif tag in ("article", "main"):
             self.main += 1
             self.block.main = True
@@ -87,10 +121,10 @@ class BlockReader(HTMLParser):
             self.links += 1
 
     def handle_endtag(self, tag):
-        if self.skipping:
-            self.depth -= tag == self.skipping
-            if not self.depth:
-                self.skipping = ""
+        if self.skipped:
+            self.skipped[-1].depth -= tag == self.skipped[-1].tag
+            if not self.skipped[-1].depth:
+                self.skipped.pop()
             return
         if tag in BLOCK_TAGS:
             self.end_block()
@@ -101,7 +135,7 @@ class BlockReader(HTMLParser):
             self.links = max(0, self.links - 1)
 
     def handle_data(self, data):
-        if not self.skipping:
+        if not self.skipped:
             self.block.pieces.append(data)
             self.block.linked += len(data) if self.links else 0
 
@@ -113,40 +147,51 @@ def judge(block: Block) -> bool | None:
         return False
     if length < SHORT:
         return None
-    if block.main:
-        return True
     words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
     density = sum(w in STOP_WORDS for w in words) / len(words)
     if density >= 0.2:
-        return True if length > LONG else None
-    return False if density < 0.1 else None
+        return True if block.main or length > LONG else None
+    return False if density < 0.1 and not block.main else None
+
+
+def settle(blocks: list[Block], default: Callable[[Block], bool]) -> list[bool]:
+    """The blocks' labels, undecided ones after the nearest decided neighbour; `default` if none is decided."""
+    labels = [judge(b) for b in blocks]
+    before, after, last = [], [], None
+    for i, label in enumerate(labels):
+        last = (i, label) if label is not None else last
+        before.append(last)
+    last = None
+    for i in range(len(labels) - 1, -1, -1):
+        last = (i, labels[i]) if labels[i] is not None else last
+        after.append(last)
+    return [min((x for x in (left, right) if x), key=lambda x: (abs(x[0] - i), not x[1]), default=(i, default(block)))[1]
+            for i, (block, left, right) in enumerate(zip(blocks, before, reversed(after)))]
+
+
+def read_blocks(html: str, holders: bool = True) -> BlockReader:
+    reader = BlockReader(holders)
+    reader.feed(html)
+    reader.close()
+    reader.end_block()
+    return reader
 
 
 def main_text(html: str | None) -> str:
-    reader = BlockReader()
-    reader.feed(html or "")
-    reader.close()
-    reader.end_block()
+    reader = read_blocks(html or "")
+    if any(s.holder for s in reader.skipped) and not any(judge(b) for b in reader.blocks):
+        reader = read_blocks(html, holders=False)  # a sidebar that was never closed holds all the text
+    inside = iter(settle([b for b in reader.blocks if b.main], lambda b: True))
+    # Beside an article, short pieces need a neighbour that speaks for them.
+    alone = not any(b.main for b in reader.blocks)
+    outside = iter(settle([b for b in reader.blocks if not b.main], lambda b: alone or len(b.text) >= SHORT))
     kept: list[str] = []
-    for region in (True, False):
-        if not any(b.main == region for b in reader.blocks):
-            continue
-        blocks = [b for b in reader.blocks if b.main == region]
-        labels = [judge(b) for b in blocks]
-        before, after, last = [], [], None
-        for i, label in enumerate(labels):
-            last = (i, label) if label is not None else last
-            before.append(last)
-        last = None
-        for i in range(len(labels) - 1, -1, -1):
-            last = (i, labels[i]) if labels[i] is not None else last
-            after.append(last)
-        for i, (block, left, right) in enumerate(zip(blocks, before, reversed(after))):
-            near = min((x for x in (left, right) if x), key=lambda x: (abs(x[0] - i), not x[1]), default=(i, True))
-            if near[1]:
-                kept.append(block.text)
-        break  # text outside the article counts only on pages without one
-    return "\n".join(kept)
+    below = False
+    for block, label in reversed([(b, next(inside if b.main else outside)) for b in reader.blocks]):
+        below = label or (below and block.heading and block.linked <= 0.5 * len(block.text))
+        if below:
+            kept.append(block.text)
+    return "\n".join(reversed(kept))
 
 
 def extract(pages: DataFrame) -> DataFrame:
