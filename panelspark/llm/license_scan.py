@@ -1,8 +1,9 @@
 """Finding license notices in texts with ordered signature rules.
 
 Texts are reduced to lower-case words, so notices match across punctuation and
-line breaks. A rule is a regular expression over words with a keyword and a
-priority. A text is only searched for the rules whose keyword it contains. Of
+line breaks. A rule is a regular expression over words with a priority and a
+keyword, a piece of text that every match contains. A text is only searched for
+the rules whose keyword it contains. Of
 the detections, one that lies inside another's stretch of words is suppressed
 unless its own priority is higher, so "gnu lesser general public license"
 names one license and not also the one whose name it contains.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.text import let, literal_array, lower_ascii, read_table, spans
 
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-_VERSION = r"(?: version| v)?"
+_LICENSE = "licen[cs]e"
 
 
 @dataclass(frozen=True)
@@ -32,74 +33,99 @@ class Rule:
     priority: int
 
 
-# label, keyword, name in running text, short identifier (both as patterns over words).
+def numbered(name: str, major: int, minor: int = 0) -> str:
+    """`name` with its version as people write it: "v2", "version 2.0", or "version 2 of the" in front."""
+    number = f"{major} {minor}" if minor else f"{major}(?: 0)?"
+    between = "(?: [a-z]{1,3}pl)?(?: as published by the free software foundation)?(?: either)?(?: version| ver| v)? ?v?"
+    return f"(?:{name}{between}{number}|version {number} of the {name})"
+
+
+_GPL, _LESSER = f"(?:gnu )?general public {_LICENSE}", f"(?:gnu )?(?:lesser|library) general public {_LICENSE}"
+_APACHE, _MOZILLA, _ECLIPSE = f"apache(?: software| org licenses)? {_LICENSE}", f"mozilla public {_LICENSE}", f"eclipse public {_LICENSE}"
+
+# label, a keyword and the names that mean the license wherever they stand, then a keyword and the
+# short names that mean it only in a grant, an identifier tag or next to the word "license".
 FAMILIES = (
-    ("mit", "mit", r"mit", r"mit"),
-    ("mit-0", "mit", r"mit no attribution", r"mit 0"),
-    ("x11", "x11", r"x11", r"x11"),
-    ("isc", "isc", r"isc", r"isc"),
-    ("apache-2.0", "apache", rf"apache(?: software)? license{_VERSION} 2(?: 0)?", r"apache 2(?: 0)?"),
-    ("apache-1.1", "apache", rf"apache(?: software)? license{_VERSION} 1 1", r"apache 1 1"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)", r"bsd 2 clause"),
-    ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)", r"bsd 3 clause"),
-    ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)", r"bsd 4 clause"),
-    ("0bsd", "bsd", r"(?:zero clause bsd|bsd zero clause)", r"0bsd"),
-    ("gpl-2.0", "general", rf"(?:gnu )?general public license{_VERSION} 2(?: 0)?", r"gpl 2(?: 0)?(?: only| or later)?"),
-    ("gpl-3.0", "general", rf"(?:gnu )?general public license{_VERSION} 3(?: 0)?", r"gpl 3(?: 0)?(?: only| or later)?"),
-    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public license{_VERSION} 2 1", r"lgpl 2 1(?: only| or later)?"),
-    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public license{_VERSION} 3(?: 0)?", r"lgpl 3(?: 0)?(?: only| or later)?"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public license", r"lgpl"),
-    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license(?:{_VERSION} 3(?: 0)?)?", r"agpl 3(?: 0)?(?: only| or later)?"),
-    ("gfdl", "documentation", r"(?:gnu )?free documentation license", r"gfdl(?: 1 [123])?"),
-    ("mpl-1.1", "mozilla", rf"mozilla public license{_VERSION} 1 1", r"mpl 1 1"),
-    ("mpl-2.0", "mozilla", rf"mozilla public license{_VERSION} 2(?: 0)?", r"mpl 2(?: 0)?"),
-    ("epl-1.0", "eclipse", rf"eclipse public license{_VERSION} 1(?: 0)?", r"epl 1(?: 0)?"),
-    ("epl-2.0", "eclipse", rf"eclipse public license{_VERSION} 2(?: 0)?", r"epl 2(?: 0)?"),
-    ("cddl-1.0", "development", rf"common development and distribution license(?:{_VERSION} 1(?: 0)?)?", r"cddl 1(?: 0)?"),
-    ("cpl-1.0", "common", r"common public license", r"cpl 1(?: 0)?"),
-    ("eupl-1.2", "union", rf"european union public licen[cs]e(?:{_VERSION} 1 2)?", r"eupl 1 2"),
-    ("artistic-2.0", "artistic", rf"artistic license(?:{_VERSION} 2(?: 0)?)?", r"artistic 2(?: 0)?"),
-    ("zlib", "zlib", r"zlib(?: libpng)?", r"zlib"),
-    ("bsl-1.0", "boost", r"boost software license", r"bsl 1 0"),
-    ("unlicense", "unlicense", r"(?:the )?unlicense", r"unlicense"),
-    ("wtfpl", "want", r"do what the f[a-z]* you want to public license", r"wtfpl"),
-    ("ofl-1.1", "font", r"(?:sil )?open font license", r"ofl 1 1"),
-    ("psf-2.0", "python", r"python software foundation license", r"psf 2 0"),
-    ("postgresql", "postgresql", r"postgresql", r"postgresql"),
-    ("openssl", "openssl", r"openssl", r"openssl"),
-    ("php-3.01", "php", rf"php license(?:{_VERSION} 3 01)?", r"php 3 01"),
-    ("ms-pl", "microsoft", r"microsoft public license", r"ms pl"),
-    ("ms-rl", "microsoft", r"microsoft reciprocal license", r"ms rl"),
-    ("bsl-1.1", "business", r"business source license", r"busl 1 1"),
-    ("sspl-1.0", "server", r"server side public license", r"sspl 1 0"),
-    ("elastic-2.0", "elastic", r"elastic license", r"elastic 2 0"),
-    ("odbl-1.0", "database", r"open database license", r"odbl 1 0"),
-    ("cc0-1.0", "cc0", r"(?:creative commons )?cc0", r"cc0 1 0"),
-    ("cc-by", "attribution", r"creative commons attribution", r"cc by(?: [1-4] 0)?"),
-    ("cc-by-sa", "attribution", r"creative commons attribution share ?alike", r"cc by sa(?: [1-4] 0)?"),
-    ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial", r"cc by nc(?: [1-4] 0)?"),
-    ("cc-by-nd", "attribution", r"creative commons attribution no ?deriv[a-z]*", r"cc by nd(?: [1-4] 0)?"),
-    ("cc-by-nc-sa", "attribution", r"creative commons attribution non ?commercial share ?alike", r"cc by nc sa(?: [1-4] 0)?"),
-    ("cc-by-nc-nd", "attribution", r"creative commons attribution non ?commercial no ?deriv[a-z]*", r"cc by nc nd(?: [1-4] 0)?"),
-)
+    ("mit", "mit ", f"(?:mit|expat mit) {_LICENSE}", " mit ", "mit"),
+    ("mit", "expat", f"expat {_LICENSE}", "expat", "expat"),
+    ("mit-0", "mit ", f"mit no attribution(?: {_LICENSE})?", "mit 0", "mit 0"),
+    ("x11", "x11 ", f"x11 {_LICENSE}", "x11", "x11"),
+    ("isc", " isc ", f"isc {_LICENSE}", " isc ", "isc"),
+    ("apache-2.0", "apache", numbered(_APACHE, 2), "apache", numbered("apache", 2)),
+    ("apache-1.1", "apache", numbered(_APACHE, 1, 1), "apache", numbered("apache", 1, 1)),
+    ("apache", "apache", _APACHE, "apache", "apache"),
+    ("bsd-2-clause", "bsd", f"(?:simplified bsd|bsd 2 clause|(?:2|two) clause bsd|freebsd {_LICENSE})", "bsd 2", "bsd 2(?: clause)?"),
+    ("bsd-3-clause", "bsd", f"(?:(?:new|modified|revised) bsd {_LICENSE}|bsd 3 clause|(?:3|three) clause bsd)", "bsd 3", "bsd 3(?: clause)?"),
+    ("bsd-4-clause", "bsd", f"(?:(?:original|old) bsd {_LICENSE}|bsd 4 clause|(?:4|four) clause bsd)", "bsd 4", "bsd 4(?: clause)?"),
+    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)", "0bsd", "0bsd"),
+    ("bsd", "bsd", f"bsd(?: style| type)? {_LICENSE}", " bsd ", "bsd"),
+    ("gpl-2.0", "general public", numbered(_GPL, 2), "gpl", numbered("(?:gnu )?gpl", 2)),
+    ("gpl-3.0", "general public", numbered(_GPL, 3), "gpl", numbered("(?:gnu )?gpl", 3)),
+    ("gpl", "general public", _GPL, "gpl", "(?:gnu )?gpl"),
+    ("lgpl-2.0", "general public", numbered(_LESSER, 2), "lgpl", numbered("(?:gnu )?lgpl", 2)),
+    ("lgpl-2.1", "general public", numbered(_LESSER, 2, 1), "lgpl", numbered("(?:gnu )?lgpl", 2, 1)),
+    ("lgpl-3.0", "general public", numbered(_LESSER, 3), "lgpl", numbered("(?:gnu )?lgpl", 3)),
+    ("lgpl", "general public", _LESSER, "lgpl", "(?:gnu )?lgpl"),
+    ("agpl-3.0", "affero", f"(?:{numbered(f'(?:gnu )?affero general public {_LICENSE}', 3)}|(?:gnu )?affero general public {_LICENSE})",
+     "agpl", f"(?:{numbered('(?:gnu )?agpl', 3)}|(?:gnu )?agpl)"),
+    ("gfdl", "free documentation", f"(?:gnu )?free documentation {_LICENSE}", "gfdl", "(?:gnu )?gfdl(?: v?1 [123])?"),
+    ("mpl-1.1", "mozilla", numbered(_MOZILLA, 1, 1), "mpl", numbered("mpl", 1, 1)),
+    ("mpl-2.0", "mozilla", numbered(_MOZILLA, 2), "mpl", numbered("mpl", 2)),
+    ("mpl", "mozilla", _MOZILLA, " mpl ", "mpl"),
+    ("epl-1.0", "eclipse", numbered(_ECLIPSE, 1), "epl", numbered("epl", 1)),
+    ("epl-2.0", "eclipse", numbered(_ECLIPSE, 2), "epl", numbered("epl", 2)),
+    ("epl", "eclipse", _ECLIPSE, " epl ", "epl"),
+    ("cddl-1.0", "common development", f"common development and distribution {_LICENSE}", "cddl", "cddl(?: v?1(?: [01])?)?"),
+    ("cpl-1.0", "common public", f"common public {_LICENSE}", " cpl", "cpl(?: v?1(?: 0)?)?"),
+    ("eupl-1.2", "european union", f"european union public {_LICENSE}", "eupl", "eupl(?: v?1 2)?"),
+    ("artistic-2.0", "artistic", f"artistic {_LICENSE}", "artistic", "artistic 2(?: 0)?"),
+    ("zlib", "zlib", f"zlib(?: libpng)? {_LICENSE}", "zlib", "zlib"),
+    ("bsl-1.0", "boost", f"boost(?: software)? {_LICENSE}", " bsl ", "bsl 1 0"),
+    ("unlicense", "unlicense", "the unlicense", "unlicense", "unlicense"),
+    ("wtfpl", "what the f", f"do what the f[a-z]* you want to public {_LICENSE}", "wtfpl", "wtfpl"),
+    ("ofl-1.1", "open font", f"(?:sil )?open font {_LICENSE}", " ofl", "(?:sil )?ofl(?: v?1 1)?"),
+    ("psf-2.0", "python", f"python(?: software foundation)? {_LICENSE}", " psf ", "psf(?: 2 0)?"),
+    ("postgresql", "postgresql", f"postgresql {_LICENSE}", "postgresql", "postgresql"),
+    ("openssl", "openssl", f"openssl {_LICENSE}", "openssl", "openssl"),
+    ("php-3.01", "php", f"php {_LICENSE}", "php", "php 3 01"),
+    ("ms-pl", "microsoft", f"microsoft public {_LICENSE}", " ms pl", "ms pl"),
+    ("ms-rl", "microsoft", f"microsoft reciprocal {_LICENSE}", " ms rl", "ms rl"),
+    ("bsl-1.1", "business source", f"business source {_LICENSE}", "busl", "busl(?: 1 1)?"),
+    ("sspl-1.0", "server side", f"server side public {_LICENSE}", "sspl", "sspl(?: v?1(?: 0)?)?"),
+    ("elastic-2.0", "elastic", f"elastic {_LICENSE}", "elastic", "elastic 2 0"),
+    ("odbl-1.0", "open database", f"open database {_LICENSE}", "odbl", "odbl(?: v?1 0)?"),
+    ("cc0-1.0", "cc0", f"(?:creative commons cc0|cc0 1 0|cc0 {_LICENSE})", "cc0", "cc0(?: 1 0)?"),
+    ("cc", "creative commons", f"creative commons {_LICENSE}", "creative commons", "creative commons"),
+) + tuple(
+    (label, "commons", f"creative ?commons (?:org licenses )?(?:{words}|{short}){edition}", " cc ", f"cc {short}{edition}")
+    for edition in ("(?: v?[1-4] [05])?(?: international| unported| generic)?",)
+    for label, words, short in (
+        ("cc-by", "attribution", "by"),
+        ("cc-by-sa", "attribution share ?alike", "by sa"),
+        ("cc-by-nc", "attribution non ?commercial", "by nc"),
+        ("cc-by-nd", "attribution no ?deriv[a-z]*", "by nd"),
+        ("cc-by-nc-sa", "attribution non ?commercial share ?alike", "by nc sa"),
+        ("cc-by-nc-nd", "attribution non ?commercial no ?deriv[a-z]*", "by nc nd")))
 
 # Notices that are known by their wording, not by a name.
 WORDINGS = (
-    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", r"permission to use copy modify and (?:or )?distribute this software for any purpose"),
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "permission to use", r"permission to use copy modify and (?:or )?distribute this software for any purpose"),
     ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-3-clause", "endorse", r"neither the name of .{1,80}? may be used to endorse or promote products"),
     ("zlib", "warranty", r"this software is provided as is without any express or implied warranty"),
-    ("gpl", "free", r"this program is free software you can redistribute it and or modify"),
-    ("lgpl", "library", r"this library is free software you can redistribute it and or modify"),
-    ("gpl", "general", r"(?:gnu )?general public license"),
-    ("apache", "apache", r"apache(?: software)? license"),
-    ("bsd", "bsd", r"bsd (?:style )?license"),
-    ("public-domain", "domain", r"(?:released|dedicated|placed) (?:in|into|to) the public domain"),
-    ("proprietary", "rights", r"all rights reserved"),
-    ("proprietary", "confidential", r"confidential and proprietary"),
+    ("gpl", "program is free", r"this program is free software you can redistribute it and or modify"),
+    ("lgpl", "library is free", r"this library is free software you can redistribute it and or modify"),
+    ("gpl-2.0", "gpl", numbered("(?:gnu )?gpl", 2)),
+    ("gpl-3.0", "gpl", numbered("(?:gnu )?gpl", 3)),
+    ("lgpl-2.1", "lgpl", numbered("(?:gnu )?lgpl", 2, 1)),
+    ("lgpl-3.0", "lgpl", numbered("(?:gnu )?lgpl", 3)),
+    ("public-domain", "the public domain", r"(?:released|dedicated|placed) (?:in|into|to) the public domain"),
+    ("proprietary", "all rights reserved", r"all rights reserved"),
+    ("proprietary", "confidential and", r"confidential and proprietary"),
 )
-_LEAD = r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of the )?"
+_LEAD = ("(?:licen[cs]ed|released|distributed|available|published|provided|covered|governed|offered|modify it) (?:under|by) "
+         "(?:either of )?(?:(?:a|an|the) )?(?:terms (?:and conditions )?of (?:(?:a|an|the) )?)?")
 
 
 def build_rules() -> tuple[Rule, ...]:
@@ -108,14 +134,13 @@ def build_rules() -> tuple[Rule, ...]:
     An identifier tag is surest, then a sentence that grants the license, then its name.
     """
     rules = []
-    for label, keyword, name, short in FAMILIES:
-        word = short.split(" ")[0]
+    for label, keyword, name, short_keyword, short in FAMILIES:
         rules += [
-            Rule(label, "spdx", rf"spdx license identifier {short}", 5),
-            Rule(label, keyword, rf"{_LEAD}{name}(?: licen[cs]e)?", 4),
-            Rule(label, word, rf"{_LEAD}{short}(?: licen[cs]e)?", 4),
-            Rule(label, keyword, name if "licen" in name else rf"{name} licen[cs]e", 3),
-            Rule(label, word, rf"(?:licen[cs]e {short}|{short} licen[cs]e)", 2)]
+            Rule(label, "spdx", f"spdx license identifier {short}", 5),
+            Rule(label, keyword, f"{_LEAD}{name}(?: {_LICENSE})?", 4),
+            Rule(label, short_keyword, f"{_LEAD}{short}(?: {_LICENSE})?", 4),
+            Rule(label, keyword, f"{name}(?: {_LICENSE})?", 3),
+            Rule(label, short_keyword, f"(?:licen[cs]e(?: is)? {short}|licen[cs]es {short}|{short} licen[cs]ed?)", 2)]
     return tuple(rules + [Rule(label, keyword, pattern, 1) for label, keyword, pattern in WORDINGS])
 
 
@@ -144,14 +169,14 @@ def word_spans(line: Column, pattern: str | Column) -> Column:
 
 def keywords(line: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """The rules' keywords that the text contains."""
-    known = literal_array("word", [(f" {k} ",) for k in sorted({r.keyword for r in rules})])
+    known = literal_array("word", [(k,) for k in sorted({r.keyword for r in rules})])
     return F.filter(F.transform(known, lambda k: k["word"]), lambda k: F.contains(line, k))
 
 
 def detections(line: Column, present: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """All detections of the rules whose keyword is `present`, as an array in order of place."""
     table = literal_array("keyword,pattern,label,priority",
-                          [(f" {r.keyword} ", r.pattern, r.label, r.priority) for r in rules])
+                          [(r.keyword, r.pattern, r.label, r.priority) for r in rules])
     tried = F.filter(table, lambda r: F.array_contains(present, r["keyword"]))
     return F.array_distinct(F.flatten(F.transform(tried, lambda r: F.transform(
         word_spans(line, r["pattern"]),
