@@ -185,16 +185,19 @@ def detections(line: Column, present: Column, rules: tuple[Rule, ...] = RULES) -
 
 
 def suppress(found: Column) -> Column:
-    """Drops detections inside a longer one, or inside an equal one of higher priority.
+    """Drops detections inside another stretch of at least their priority.
 
     In order of start, then longest, then highest priority, a detection is
-    inside an earlier one exactly if it ends no later than the farthest end so far.
+    dropped exactly if it ends no later than the farthest end so far among
+    those of its priority or a higher one; `far` has that end by priority, from 1.
     """
     ordered = F.array_sort(F.transform(found, lambda d: F.struct(
         d["start"].alias("start"), (-d["end"]).alias("to"), (-d["priority"]).alias("rank"), d["label"].alias("label"))))
-    start = F.struct(F.lit(0).alias("far"), F.array().cast("array<struct<start:int,to:int,rank:int,label:string>>").alias("kept"))
-    kept = F.aggregate(ordered, start, lambda acc, d: F.when(-d["to"] <= acc["far"], acc).otherwise(
-        F.struct((-d["to"]).alias("far"), F.concat(acc["kept"], F.array(d)).alias("kept"))), lambda acc: acc["kept"])
+    start = F.struct(F.array_repeat(F.lit(0), F.array_max(F.transform(found, lambda d: d["priority"]))).alias("far"),
+                     F.array().cast("array<struct<start:int,to:int,rank:int,label:string>>").alias("kept"))
+    kept = F.aggregate(ordered, start, lambda acc, d: F.when(-d["to"] <= F.get(acc["far"], -d["rank"] - 1), acc).otherwise(F.struct(
+        F.transform(acc["far"], lambda f, i: F.when(i < -d["rank"], F.greatest(f, -d["to"])).otherwise(f)).alias("far"),
+        F.concat(acc["kept"], F.array(d)).alias("kept"))), lambda acc: acc["kept"])
     return F.transform(kept, lambda d: F.struct(d["start"].alias("start"), (-d["to"]).alias("end"),
                                                 d["label"].alias("label"), (-d["rank"]).alias("priority")))
 
