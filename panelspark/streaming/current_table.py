@@ -1,9 +1,10 @@
 """A stored table of current values, maintained by adding batches to it.
 
 Every batch is stored in a folder of its own, named by the batch, and never
-touches the others: a merge writes only its own rows, and a batch that comes
-again replaces itself. Readers take the latest row per key over all batches by
-the rule of `feed.current_rows`, so batches may arrive in any order.
+touches the others. Rows for a batch that the table already holds are merged
+with the stored ones, so a second load of the same day adds to the first and a
+repeated one changes nothing. Readers take the latest row per key over all
+batches by the rule of `feed.current_rows`, so batches may arrive in any order.
 
 `fold` writes the current rows as a new generation and publishes it with one
 rename. A stop before the rename leaves the old generation in use. Earlier
@@ -60,7 +61,15 @@ def create(rows: DataFrame, path: str) -> None:
 
 def merge(spark: SparkSession, path: str, rows: DataFrame, batch: Column) -> None:
     """Add rows to the table in the batches that the expression `batch` names, all in one write."""
-    (_placed(rows, generation(spark, path), batch).write.mode("overwrite")
+    number = generation(spark, path)
+    name = F.coalesce(F.nullif(batch.cast("string"), F.lit("")), F.lit("unnamed"))
+    named = rows.select(*MORTALITY_SCHEMA.fieldNames(), name.alias("batch"))
+    if exists(spark, path):
+        held = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("generation") == number)
+        names = [r["batch"] for r in held.select("batch").distinct().join(named.select("batch").distinct(), "batch").collect()]
+        if names:
+            named = named.unionByName(held.where(F.col("batch").isin(names)).select(*named.columns))
+    (_placed(named, number, F.col("batch")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PLACE).parquet(path))
 
 

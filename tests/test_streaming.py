@@ -61,6 +61,13 @@ def test_merge_leaves_other_batches_alone(spark, tmp_path):
     assert before and files() == before
 
 
+def test_second_load_of_a_day_adds_to_the_first(spark, tmp_path):
+    rows, path = invented_feed(spark), str(tmp_path / "table")
+    for half in (F.hour("loaded_at") < 1, F.hour("loaded_at") >= 1):
+        current_table.merge(spark, path, rows.where(half), F.when(F.col("location_id") > 0, F.to_date("loaded_at")))
+    assert as_set(current_table.read(spark, path)) == as_set(feed.current_rows(rows))
+
+
 def test_replaced_feed_file_is_noticed(spark, tmp_path):
     rows, folder = invented_feed(spark), str(tmp_path)
     for part in (rows.where("location_id < 3"), rows):
