@@ -12,7 +12,7 @@ from compare import assert_same_rows
 from panelspark.operators import autoreg
 from panelspark.plans import autoregressive, covariates, feed, pooled, ridge, topics
 from panelspark.plans.reference_sql import CURRENT_CTE, complete_cte, panel_cte
-from panelspark.session import job_path
+from panelspark.session import job_path, source_tag
 
 
 def local(path: str) -> str:
@@ -53,7 +53,7 @@ def test_backtest_written_folders_read_back_equal(spark, sf001):
     back = pooled.linear_backtest(spark, sf001).select("year", "location_id", "actual", "predicted")
     written = pooled.write_predictions(spark, sf001)
     assert sorted(written.collect()) == sorted(back.collect())
-    path = local(job_path(spark, "write_predictions", "predictions"))
+    path = local(job_path(spark, "write_predictions", source_tag(sf001), "predictions"))
     years = sorted(d for d in os.listdir(path) if d.startswith("year="))
     assert years == [f"year={y}" for y in range(2006, 2015)]
     rerun = pooled.write_predictions(spark, sf001)
@@ -64,7 +64,7 @@ def test_entity_reports_one_ordered_file_each(spark, sf001):
     got = pooled.write_entity_reports(spark, sf001)
     want = pooled.select_ranked(spark, sf001).drop("is_forecast")
     assert sorted(got.collect()) == sorted(want.select("location_id", "year", "value").collect())
-    path = local(job_path(spark, "write_entity_reports", "reports"))
+    path = local(job_path(spark, "write_entity_reports", source_tag(sf001), "reports"))
     for d in glob.glob(os.path.join(path, "location_id=*")):
         files = glob.glob(os.path.join(d, "*.csv"))
         assert len(files) == 1
@@ -148,7 +148,7 @@ def test_ridge_exact_and_descent(spark, sf001):
 
 def test_split_by_key_and_ingest_partition_folders(spark, sf001, duck):
     feed.split_by_key(spark, sf001).count()
-    path = local(job_path(spark, "split_by_key", "by_cause"))
+    path = local(job_path(spark, "split_by_key", source_tag(sf001), "by_cause"))
     n_causes = duck.execute("SELECT count(DISTINCT cause_id) FROM mortality").fetchone()[0]
     assert len([d for d in os.listdir(path) if d.startswith("cause_id=")]) == n_causes
     valid = feed.ingest_mortality(spark, sf001).count()

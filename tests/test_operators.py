@@ -258,7 +258,8 @@ def test_arima_css_recovers_known_parameters_and_integrates():
     for t in range(1, n):
         w[t] = 0.1 + 0.5 * w[t - 1] + e[t] + 0.3 * e[t - 1]
     x = 100 + np.cumsum(w)
-    ar, ma, const, sigma2, fc = arima.fit_arima_css(x, 1, 1, 1, 3)
+    ar, ma, const, sigma2, fc, converged = arima.fit_arima_css(x, 1, 1, 1, 3)
+    assert converged
     assert abs(ar[0] - 0.5) < 0.08 and abs(ma[0] - 0.3) < 0.08 and abs(sigma2 - 1.0) < 0.15
     d = np.diff(x)
     step1 = const + ar[0] * d[-1]
