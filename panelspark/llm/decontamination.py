@@ -12,9 +12,11 @@ are taken in order of size and searched in partitions whose sketches are small
 enough to broadcast (`SKETCH_LIMIT` shingles); a larger benchmark takes more
 passes over the documents, not a larger broadcast.
 
-Items with fewer than five words identify nothing and are not searched. NULL
-texts match nothing; rows with a NULL id are searched like others. Repeated
-items and documents give one row for each pair of ids.
+An item with fewer than five words is one shingle, its whole word sequence. Such
+a sequence stands in many innocent sentences, so it counts only where it fills a
+line of a document. Items without words and NULL texts match nothing; rows with
+a NULL id are searched like others. Repeated items and documents give one row
+for each pair of ids. Without documents or without items, nothing is found.
 """
 
 from __future__ import annotations
@@ -38,10 +40,27 @@ def plain_words(text: Column) -> Column:
     return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
 
 
-def with_shingles(texts: DataFrame, *keep: Column) -> DataFrame:
-    """`keep`, and the distinct hashed word shingles of the text."""
+def no_hashes() -> Column:
+    return F.array().cast("array<bigint>")
+
+
+def short_sequence(text: Column) -> Column:
+    """One hash of all words of a text that has one to four of them, in an array; else an empty array."""
+    hashed = F.transform(plain_words(text), lambda w: F.xxhash64(w))
+    return F.when(F.size(hashed).between(1, SHINGLE - 1), F.array(F.xxhash64(hashed))).otherwise(no_hashes())
+
+
+def with_shingles(texts: DataFrame, *keep: Column, short: Column | None = None) -> DataFrame:
+    """`keep`, and the distinct hashed word shingles of the text, with those in `short` if given."""
     hashed = F.transform(plain_words(F.col("text")), lambda w: F.xxhash64(w))
-    return texts.select(*keep, F.array_distinct(runs(hashed, SHINGLE)).alias("shingles"))
+    shingles = runs(hashed, SHINGLE)
+    return texts.select(*keep, F.array_distinct(shingles if short is None else F.concat(shingles, short)).alias("shingles"))
+
+
+def short_lines(text: Column) -> Column:
+    """The sequence hashes of all lines with one to four words."""
+    lines = F.array_distinct(F.split(F.coalesce(text, F.lit("")), "[\n\r]+", -1))
+    return F.flatten(F.transform(lines, short_sequence))
 
 
 def needed(size: Column, percent: int = PERCENT) -> Column:
@@ -50,7 +69,7 @@ def needed(size: Column, percent: int = PERCENT) -> Column:
 
 def sketches(items: DataFrame, percent: int = PERCENT, limit: int = SKETCH_LIMIT) -> DataFrame:
     """One row per item and sketch hash, with the item's shingles and its size partition."""
-    sized = (with_shingles(items, F.col("item_id")).where(F.size("shingles") > 0)
+    sized = (with_shingles(items, F.col("item_id"), short=short_sequence(F.col("text"))).where(F.size("shingles") > 0)
              .withColumn("item_shingles", F.size("shingles")))
     length = F.col("item_shingles") - needed(F.col("item_shingles"), percent) + 1
     # Running volume in order of size: by item size first, so that no task sorts all items.
@@ -70,7 +89,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = PERCENT, limit:
     `key` identifies the row of `docs` by id and text.
     """
     index = stored(sketches(items, percent, limit))
-    hashed = with_shingles(docs, F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id"))
+    # Lines are looked at on their own only if an item is that short.
+    lines = None if items.where(F.size(short_sequence(F.col("text"))) > 0).isEmpty() else short_lines(F.col("text"))
+    hashed = with_shingles(docs, F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id"), short=lines)
     probes = hashed.select("key", "doc_id", "shingles", F.explode_outer("shingles").alias("hash"))
     partitions = [r["partition"] for r in index.select("partition").distinct().collect()]
     found = [probes.join(F.broadcast(index.where(F.col("partition") == p).drop("partition")), "hash")

@@ -2,8 +2,10 @@
 
 Every record is hashed into one of a few thousand slots, and the slots' bytes
 are summed. A stored, versioned map then deals whole slots to shards so that
-shard sizes are near equal. Adding a shard or mending an imbalance edits the
-map: it moves a few slots and leaves all other records where they are.
+shard sizes are near equal. Every slot has a shard, empty ones too, so a map
+places records that came after it. Adding a shard or mending an imbalance edits
+the map into a new version: it moves a few slots and leaves all other records
+where they are.
 
 Nulls: a record with a NULL id or text is hashed and sized like any other (a
 NULL text has size 1). Equal records share a slot. An empty table gives an
@@ -44,8 +46,9 @@ def slot_sizes(docs: DataFrame, slots: int = SLOTS) -> dict[int, tuple[int, int]
 def edit_map(sizes: dict[int, int], shards: int, current: dict[int, int] | None = None) -> dict[int, int]:
     """A slot-to-shard map with near-equal shard sizes that moves few slots of `current`.
 
-    Slots without a shard go, largest first, to the smallest shard. Then,
-    while it narrows the gap, a slot moves from the largest shard to the smallest.
+    Slots without a shard go, largest first, to the smallest shard, empty ones
+    to the shard with the fewest slots. Then, while it narrows the gap, a slot
+    moves from the largest shard to the smallest.
     """
     placed = {s: k for s, k in (current or {}).items() if k < shards and s in sizes}
     members: list[dict[int, int]] = [{} for _ in range(shards)]
@@ -53,10 +56,17 @@ def edit_map(sizes: dict[int, int], shards: int, current: dict[int, int] | None
         members[shard][slot] = sizes[slot]
     heap = [(sum(m.values()), k) for k, m in enumerate(members)]
     heapq.heapify(heap)
-    for slot in sorted(sizes.keys() - placed.keys(), key=lambda s: (-sizes[s], s)):
+    fresh = sizes.keys() - placed.keys()
+    for slot in sorted((s for s in fresh if sizes[s]), key=lambda s: (-sizes[s], s)):
         load, shard = heapq.heappop(heap)
         members[shard][slot] = sizes[slot]
         heapq.heappush(heap, (load + sizes[slot], shard))
+    counts = [(len(m), k) for k, m in enumerate(members)]
+    heapq.heapify(counts)
+    for slot in sorted(s for s in fresh if not sizes[s]):
+        count, shard = heapq.heappop(counts)
+        members[shard][slot] = 0
+        heapq.heappush(counts, (count + 1, shard))
     loads = {k: load for load, k in heap}
     while True:
         low, high = min(loads, key=lambda k: (loads[k], k)), max(loads, key=lambda k: (loads[k], -k))
@@ -90,10 +100,10 @@ def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
 
 def build_map(docs: DataFrame, path: str, shards: int, version: int = 1,
               previous: DataFrame | None = None, slots: int = SLOTS) -> DataFrame:
-    """Sums the slots of `docs` and stores a map for them, edited from `previous` if given."""
+    """Sums the slots of `docs` and stores a map of all slots, edited from `previous` if given."""
     sizes = slot_sizes(docs, slots)
     current = {r["virtual_slot"]: r["shard"] for r in previous.collect()} if previous is not None else None
-    shard_of = edit_map({s: b for s, (b, _) in sizes.items()}, shards, current)
+    shard_of = edit_map({s: sizes.get(s, (0, 0))[0] for s in range(slots)}, shards, current)
     return save_map(docs.sparkSession, path, version, shard_of, {s: n for s, (_, n) in sizes.items()})
 
 

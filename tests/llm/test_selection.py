@@ -40,6 +40,22 @@ def test_shards_hold_every_row_once(odd_docs, tmp_path):
     assert {r["shard"] for r in placed.collect()} <= set(range(4))
 
 
+def test_a_map_places_later_documents_and_grows_by_versions(odd_docs, spark, tmp_path):
+    path = str(tmp_path)
+    first = sharding.build_map(odd_docs, path, 4)
+    later = spark.range(3000).selectExpr("id + 1000 doc_id", "concat('Later text ', id) text", "'s' source")
+    assert first.count() == sharding.SLOTS
+    before = {r["doc_id"]: r["shard"] for r in sharding.assign(later, first).collect()}
+    assert len(before) == 3000 and min(Counter(before.values()).values()) > 600
+    second = sharding.build_map(later, path, 5, version=2, previous=first)
+    after = {r["doc_id"]: r["shard"] for r in sharding.assign(later, second).collect()}
+    assert len(after) == 3000 and set(after.values()) == set(range(5))
+    assert sum(before[d] != after[d] for d in after) < 900  # a fifth fills the new shard, evening out moves a few more
+    # The first version stays as it was.
+    again = sharding.assign(later, sharding.load_map(spark, path, 1)).collect()
+    assert {r["doc_id"]: r["shard"] for r in again} == before
+
+
 def test_sharding_an_empty_table(no_docs, tmp_path):
     slot_map = sharding.build_map(no_docs, str(tmp_path), 4)
     assert sharding.layout(no_docs, slot_map).count() == 0
@@ -112,8 +128,11 @@ def test_quality_without_labels_uses_the_rules_only(odd_docs, no_docs, spark):
 
 
 def shingle_sets(text: str | None) -> set:
-    words = [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()) if w]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    """Five-word shingles, and each line (or item) of one to four words as a whole."""
+    split = lambda t: [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower()) if w]
+    words = split(text or "")
+    short = {tuple(split(line)) for line in re.split(r"[\n\r]+", text or "")}
+    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} | {line for line in short if 0 < len(line) < 5}
 
 
 @pytest.mark.parametrize("limit", [decontamination.SKETCH_LIMIT, 60])
