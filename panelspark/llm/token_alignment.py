@@ -41,8 +41,8 @@ from panelspark.llm.text import read_table
 from panelspark.llm.token_counts import CROWDED, byte_letters
 from panelspark.sources.files import stored
 
-REMEMBERED = 700_000
-PORTION = 2_000_000  # characters of text handled at a time
+REMEMBERED = 450_000
+PORTION = 1_000_000  # characters of text handled at a time
 BLOCK = 1_000_000    # matrix entries multiplied at a time
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_group_links long, groups_sha256 string, links array<int>"
