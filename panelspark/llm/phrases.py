@@ -37,7 +37,7 @@ TOP = 2000
 SAMPLED = 16            # one document in so many proposes runs
 TABLE_BITS = 1 << 26    # 8 MB
 PORTION = 4_000_000     # bytes of text counted at a time
-COUNTS = "lang string, phrase string, words int, bit long, n long"
+COUNTS = "lang string, phrase string, n long"
 _SEEN_IN_SAMPLE = 2
 _BUCKET_BITS = 1 << 15  # bits in one bucket of Spark's bitmap functions
 _STOP = b"\xff"         # stands in no UTF-8 text
@@ -126,8 +126,8 @@ def rows_of(lang: str, runs: Runs, length: int, places: np.ndarray, least: int =
     first, counts = first[counts >= least], counts[counts >= least]
     return pa.RecordBatch.from_arrays(
         [pa.array([lang] * len(first), pa.string()), pa.array(runs.texts(first, length), pa.binary()).cast(pa.string()),
-         pa.array(np.full(len(first), length, dtype=np.int32)), pa.array(runs.bits(first, length)), pa.array(counts.astype(np.int64))],
-        names=["lang", "phrase", "words", "bit", "n"])
+         pa.array(counts.astype(np.int64))],
+        names=["lang", "phrase", "n"])
 
 
 def language_texts(docs: DataFrame) -> DataFrame:
@@ -135,7 +135,8 @@ def language_texts(docs: DataFrame) -> DataFrame:
 
 
 def summed(rows: DataFrame, least: int) -> DataFrame:
-    return rows.groupBy("lang", "phrase", "words", "bit").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return (rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                .withColumn("words", F.size(F.split("phrase", " "))))
 
 
 def proposals(docs: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def proposals(docs: DataFrame) -> DataFrame:
         for lang, texts in portions(batches):
             runs = Runs(lang, texts)
             places = np.flatnonzero(runs.ids)
-            for length in range(1, LONGEST + 1):
+            for length in range(1, LONGEST):
                 yield rows_of(lang, runs, length, places, _SEEN_IN_SAMPLE)
                 places = places[:-1][places[1:] == places[:-1] + 1]
 
@@ -167,10 +168,19 @@ def count_runs(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None
 
 
 def bit_table(runs: DataFrame) -> np.ndarray:
-    """The runs' bits set in a table of fixed size, gathered in buckets of four kilobytes."""
+    """The bits of all runs but the longest, in a table of fixed size; they are gathered in buckets of four kilobytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in portions(batches):
+            pieces = Runs(lang, texts)
+            stops = np.flatnonzero(pieces.ids == 0)
+            for length in range(1, LONGEST):
+                bits = pieces.bits(stops[:-1][np.diff(stops) == length + 1] + 1, length)
+                yield pa.RecordBatch.from_arrays([pa.array(bits)], names=["bit"])
+
     place = F.col("bit") + 1  # Spark's buckets count from 1
     table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
-    buckets = (runs.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+    set_bits = runs.select("lang", F.encode("phrase", "UTF-8")).mapInArrow(run, "bit long")
+    buckets = (set_bits.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow())
     for bucket, bits in zip(buckets.column("bucket").to_pylist(), buckets.column("bits").to_pylist()):
         start = (bucket - 1) * _BUCKET_BITS // 8
@@ -180,14 +190,13 @@ def bit_table(runs: DataFrame) -> np.ndarray:
 
 def frequent_runs(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """lang, phrase, words and n of every run of one to four words that occurs at least `frequent` times."""
-    shorter = F.col("words") < LONGEST
-    proposed, counted, found = bit_table(proposals(docs).where(shorter)), None, None
+    proposed, counted, found = bit_table(proposals(docs)), None, None
     while True:
         new = stored(summed(count_runs(docs, proposed, counted), frequent))
         found = new if found is None else found.union(new)
-        grown = proposed | bit_table(new.where(shorter))
+        grown = proposed | bit_table(new)
         if (grown == proposed).all():
-            return found.drop("bit")
+            return found
         proposed, counted = grown, proposed
 
 
