@@ -10,9 +10,11 @@ time independent of the number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +77,29 @@ def gram_stats(examples: DataFrame, k: int, features: str = "features",
         n = int(r["n"])
     return Gram(xtx=vec[:k * k].reshape(k, k), xty=vec[k * k:k * k + k],
                 yty=float(vec[-1]), n=n)
+
+
+def gram_by_key(examples: DataFrame, keys: Sequence[str], vector: str = "vector") -> DataFrame:
+    """One row per key: `n`, and `gram`, the row-wise elements of ZᵀZ over the key's vectors.
+
+    With the label as last element of each vector, one matrix holds XᵀX, Xᵀy and
+    yᵀy, for the last features alone too. Each task sends one matrix per key it
+    holds, so this is for keys that are few, such as causes.
+    """
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, list] = {}
+        for batch in batches:
+            for key, rows in batch.groupby(list(keys)):
+                z = np.stack(rows[vector].to_numpy())
+                held = sums.setdefault(key, [0.0, 0])
+                held[0], held[1] = held[0] + z.T @ z, held[1] + len(z)
+        rows = [(*key, gram.ravel(), n) for key, (gram, n) in sums.items()]
+        yield pd.DataFrame(rows, columns=[*keys, "gram", "n"])
+
+    types = dict(examples.dtypes)
+    schema = ", ".join([*(f"{k} {types[k]}" for k in keys), "gram array<double>", "n long"])
+    partial = examples.select(*keys, vector).mapInPandas(reduce_batches, schema)
+    summed = (partial.select(*keys, "n", F.posexplode("gram").alias("pos", "v"))
+                     .groupBy(*keys, "pos").agg(F.sum("v").alias("v"), F.sum("n").alias("n")))
+    cells = F.sort_array(F.collect_list(F.struct("pos", "v")))
+    return summed.groupBy(*keys).agg(F.transform(cells, lambda c: c["v"]).alias("gram"), F.max("n").alias("n"))

@@ -79,8 +79,12 @@ def read_entity_reports(spark: SparkSession, path: str, schema: T.StructType,
     return read_partitioned_csv(spark, path, schema, header)
 
 
-def save_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+
+
+def save_table(df: DataFrame, path: str, mode: str = "replace", partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet: `replace` what is there, `append` to it, or `fail` if there is something."""
+    df.write.mode(SAVE_MODES[mode]).partitionBy(*partition_by).parquet(path)
 
 
 def load_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
