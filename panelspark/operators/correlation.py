@@ -9,6 +9,10 @@ per feature and partition.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +50,49 @@ def correlate_array(df: DataFrame, features: Column | str, y: Column | str, n_fe
                       pearson_from_aggs().alias("r"))
 
 
+_SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy", "x_low", "x_high", "y_low", "y_high")
+
+
+def correlate_array_by_key(df: DataFrame, features: str, pairs: str, n_features: int, key: str = "cause_id",
+                           feature_col: str = "topic_id") -> DataFrame:
+    """Pearson r of every array element with the values of every key, by matrix products.
+
+    `features` holds exactly `n_features` finite or NULL elements, and `pairs` an
+    array of (key, value) that the row's features are paired with. A task adds up
+    each key's sums over all features at once and skips missing elements; so the
+    pairs are never spelled out one feature at a time. Smallest and largest values
+    tell exactly when one side does not vary.
+    """
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
+            rows = np.repeat(np.arange(len(x)), np.diff(batch.column(1).offsets.to_numpy()))
+            keys, values = (f.to_numpy(zero_copy_only=False) for f in batch.column(1).flatten().flatten())
+            for k in np.unique(keys):
+                mine, y = x[rows[keys == k]], values[keys == k][:, None]
+                known = ~np.isnan(mine)
+                zeroed, weight = np.where(known, mine, 0.0), known.astype(float)
+                ys = np.where(known, y, np.nan)
+                found = np.stack([weight.sum(axis=0), zeroed.sum(axis=0), (y.T @ weight)[0], (zeroed ** 2).sum(axis=0), (y.T ** 2 @ weight)[0],
+                                  (y.T @ zeroed)[0], np.fmin.reduce(mine), np.fmax.reduce(mine), np.fmin.reduce(ys), np.fmax.reduce(ys)])
+                old = held.get(k)
+                held[k] = found if old is None else np.concatenate([old[:6] + found[:6], [
+                    (np.fmin, np.fmax)[i % 2](old[6 + i], found[6 + i]) for i in range(4)]])
+        for k, found in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n_features, k)), pa.array(np.arange(1, n_features + 1, dtype=np.int32)),
+                                              *(pa.array(row, from_pandas=True) for row in found)], names=[key, feature_col, *_SUMS])
+
+    columns = ", ".join(f"{c} double" for c in _SUMS)
+    partial = df.select(features, pairs).mapInArrow(sums, f"{key} long, {feature_col} int, {columns}")
+    added = partial.groupBy(key, feature_col).agg(*[
+        (F.min if c.endswith("low") else F.max if c.endswith("high") else F.sum)(c).alias(c) for c in _SUMS])
+    n, spread = F.col("n"), lambda a, b: F.col(f"s{a}{b}") - F.col(f"s{a}") * F.col(f"s{b}") / F.col("n")
+    r = spread("x", "y") / F.sqrt(spread("x", "x") * spread("y", "y"))
+    varies = (n >= 2) & (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    return added.select(key, feature_col, n.cast("bigint").alias("n"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
+
+
 def top_correlations(corr: DataFrame, k: int = 11, feature_col: str = "topic_id") -> DataFrame:
     """The k lowest and k highest r ('negative' and 'positive'), ranked in ascending r."""
     rows = corr.filter(F.col("r").isNotNull())

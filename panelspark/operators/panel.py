@@ -58,6 +58,20 @@ def complete_series(pnl: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YE
     return series(pnl, first, last).filter("complete").select(ENTITY, "values")
 
 
+def fill_gaps(pnl: DataFrame, keys: Sequence[str] = (ENTITY,)) -> DataFrame:
+    """The panel with its missing inner years on straight lines between the years around them.
+
+    `filled` marks added rows. Nothing is added before a series' first or after its last year.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("year")
+    after, rate_after = F.lead("year").over(in_time), F.lead("value").over(in_time)
+    spans = pnl.select(*keys, F.col("year").alias("from"), "value", after.alias("to"), rate_after.alias("next"))
+    years = spans.withColumn("year", F.explode(F.sequence(F.col("from"), F.coalesce(F.col("to") - 1, F.col("from")))))
+    line = F.col("value") + (F.col("next") - F.col("value")) * (F.col("year") - F.col("from")) / (F.col("to") - F.col("from"))
+    filled = F.col("year") > F.col("from")
+    return years.select(*keys, "year", F.when(filled, line).otherwise(F.col("value")).alias("value"), filled.alias("filled"))
+
+
 def year_value(values: Column | str, year: int, first: int = FIRST_YEAR) -> Column:
     """Element of a dense series array for one year."""
     v = F.col(values) if isinstance(values, str) else values

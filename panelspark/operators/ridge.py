@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.gram import Gram
+from panelspark.operators.gram import Gram, gram_by_key
 from panelspark.operators.ranking import global_rank
 
 
@@ -91,3 +92,26 @@ def stable_rate(g: Gram, lam: float, margin: float = 0.9) -> float:
 
 def exact(g: Gram, lam: float) -> np.ndarray:
     return np.linalg.solve(g.xtx + lam * np.eye(g.k), g.xty)
+
+
+def exact_by_key(df: DataFrame, key: str, features: Sequence[str], label: str, lam: float) -> DataFrame:
+    """(key, term, beta, n): the exact solution within each key, features z-scored there, with a 'constant' first.
+
+    A feature with one value only has z 0. The key's matrices are solved on the executors.
+    """
+    size = len(features) + 1
+
+    @F.pandas_udf("array<double>")
+    def solve(grams: pd.Series) -> pd.Series:
+        def one(gram):
+            g = np.asarray(gram).reshape(size + 1, -1)
+            return np.linalg.solve(g[:size, :size] + lam * np.eye(size), g[:size, size])
+        return pd.Series([one(g) for g in grams])
+
+    stats = df.groupBy(key).agg(*[s for i, c in enumerate(features) for s in (
+        F.avg(c).alias(f"m{i}"), F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"s{i}"))])
+    zs = [F.coalesce((F.col(c) - F.col(f"m{i}")) / F.col(f"s{i}"), F.lit(0.0)) for i, c in enumerate(features)]
+    vectors = df.join(stats, key).select(key, F.array(F.lit(1.0), *zs, F.col(label)).alias("vector"))
+    solved = gram_by_key(vectors, [key]).select(key, "n", solve("gram").alias("betas"))
+    terms = F.array(*[F.lit(t) for t in ("constant", *features)])
+    return solved.select(key, "n", F.posexplode("betas").alias("i", "beta")).select(key, F.get(terms, F.col("i")).alias("term"), "beta", "n")

@@ -6,6 +6,7 @@ Cause codes of the study (level-2 causes of the taxonomy).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.operators import feed, linear, panel
 from panelspark.sources import tables
@@ -44,6 +45,12 @@ def cause_panel(spark: SparkSession, data_dir: str, cause_id: int) -> DataFrame:
     return panel.panel(rates(spark, data_dir), cause_id)
 
 
+def county_rates(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """(cause_id, fips, value): every valid current rate of `year`, both sexes together; the code may be NULL."""
+    rows = current(spark, data_dir, ["fips"]).filter((F.col("sex_id") == 3) & (F.col("year_id") == year))
+    return rows.filter(feed.is_valid_rate("mx")).select("cause_id", "fips", F.col("mx").alias("value"))
+
+
 def complete(spark: SparkSession, data_dir: str, cause_id: int) -> DataFrame:
     return panel.complete_series(cause_panel(spark, data_dir, cause_id))
 

@@ -98,6 +98,12 @@ def unpivot_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.unpivot_periods(wide)
 
 
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county series of every cause without gaps, so that gapped counties can be forecast too."""
+    every = panel.panel(common.rates(spark, data_dir), None).select("cause_id", panel.ENTITY, "year", "value")
+    return panel.fill_gaps(every, ("cause_id", panel.ENTITY))
+
+
 def filter_entities(spark: SparkSession, data_dir: str,
                     names: tuple[str, ...] = ("Cañada County",)) -> DataFrame:
     """Chronic-respiratory panel rows of the locations carrying one of the names."""
@@ -243,3 +249,14 @@ SELECT location_id, cause_id AS "Neoplasms_cause_id", sex_id, year_id, location_
        cause_name AS "Neoplasms_cause_name", sex, mx AS "Neoplasms_mx",
        lower AS "Neoplasms_lower", upper AS "Neoplasms_upper", loaded_at
 FROM cur WHERE cause_id = 1101"""
+
+FILL_GAPS_SQL = f"""WITH {CURRENT_CTE},
+p AS (SELECT cause_id, location_id, year_id AS year, mx AS value,
+             lead(year_id) OVER k AS next_year, lead(mx) OVER k AS next_value
+      FROM cur WHERE sex_id = 3 AND year_id BETWEEN 1980 AND 2014 AND mx >= 0
+      WINDOW k AS (PARTITION BY cause_id, location_id ORDER BY year_id))
+SELECT cause_id, location_id, y.year::INTEGER AS year,
+       CASE WHEN y.year = p.year THEN value
+            ELSE value + (next_value - value) * (y.year - p.year) / (next_year - p.year) END AS value,
+       y.year > p.year AS filled
+FROM p, LATERAL (SELECT unnest(range(p.year, coalesce(p.next_year, p.year + 1))) AS year) y"""

@@ -11,9 +11,10 @@ from panelspark.functions.numeric import utc_day
 from panelspark.plans.feed import REASON_SQL
 from panelspark.session import job_path, source_tag
 from panelspark.sources import tables
-from panelspark.streaming import current_table, feed_stream
+from panelspark.streaming import current_table, feed_stream, versions
 
 DEFAULT_CUTOFF = dt.datetime(2016, 7, 1, tzinfo=dt.timezone.utc)
+HISTORY_CUTOFF = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def upsert_mortality_revisions(spark: SparkSession, data_dir: str,
@@ -53,6 +54,45 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.load_monitor(spark, f"{root}/counts")
 
 
+def mortality_history(spark: SparkSession, data_dir: str, cutoff: dt.datetime = HISTORY_CUTOFF) -> DataFrame:
+    """Every value a rate has had and when it was current, so that past results can be reproduced.
+
+    The table is started from the loads before `cutoff`; the later ones are added as a load of their own.
+    """
+    table = job_path(spark, "mortality_history", source_tag(data_dir), "history")
+    feed = tables.mortality(spark, data_dir)
+    late = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp")
+    versions.add(spark, table, feed.where(~late), 1)
+    versions.add(spark, table, feed.where(late), 2)
+    return versions.history(spark, table)
+
+
+def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions that move a rate outside the bounds of the value they replace, found by a stream."""
+    stream, root = _stream(spark, data_dir, "stream_revision_alerts")
+    versions.follow(stream, f"{root}/versions", f"{root}/checkpoint")
+    return versions.alerts(spark, f"{root}/versions")
+
+
+_VERSIONS_CTE = """v AS (
+  SELECT location_id, cause_id, sex_id, year_id, timezone('UTC', loaded_at) AS loaded_at, mx, lower, upper
+  FROM mortality QUALIFY row_number() OVER (PARTITION BY location_id, cause_id, sex_id, year_id, loaded_at
+    ORDER BY mx DESC NULLS LAST, lower DESC NULLS LAST, upper DESC NULLS LAST) = 1)"""
+
+# Reference SQL (DuckDB): the spans, and the alerts, of all loads at once.
+MORTALITY_HISTORY_SQL = f"""WITH {_VERSIONS_CTE},
+opened AS (SELECT * FROM v WINDOW k AS (PARTITION BY location_id, cause_id, sex_id, year_id ORDER BY loaded_at)
+           QUALIFY row_number() OVER k = 1 OR mx IS DISTINCT FROM lag(mx) OVER k)
+SELECT location_id, cause_id, sex_id, year_id, mx, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY location_id, cause_id, sex_id, year_id ORDER BY loaded_at) AS valid_to
+FROM opened"""
+
+STREAM_REVISION_ALERTS_SQL = f"""WITH {_VERSIONS_CTE},
+paired AS (SELECT location_id, cause_id, sex_id, year_id, loaded_at, mx, lag(mx) OVER k AS old_mx,
+                  lag(lower) OVER k AS old_lower, lag(upper) OVER k AS old_upper
+           FROM v WINDOW k AS (PARTITION BY location_id, cause_id, sex_id, year_id ORDER BY loaded_at))
+SELECT * FROM paired WHERE mx < old_lower OR mx > old_upper"""
+
 # Reference SQL (DuckDB): the stream's final counts equal the same counts taken in batch.
 STREAM_LOAD_MONITOR_SQL = f"""SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, cause_id,
        count(*) AS row_count,

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import correlation
-from panelspark.plans.reference_sql import code_text_sql, finite_sql, pearson_select
-from panelspark.session import job_path
+from panelspark.operators.covariates import clean_profiles
+from panelspark.plans import common
+from panelspark.plans.reference_sql import CURRENT_CTE, code_text_sql, finite_sql, pearson_select
+from panelspark.session import job_path, source_tag
 from panelspark.sources import files, tables
 from panelspark.sources.text import read_numeric_matrix
 
@@ -33,6 +35,19 @@ def correlate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlate_array(prof, "topic_weights", "cardio_mx", N_TOPICS)
 
 
+def topic_cause_correlations(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+    """Pearson r of each of the 2,000 topic shares with the county rate of every cause; the table is stored."""
+    rates = files.stored(common.county_rates(spark, data_dir, year))
+    # One row per code with its rates, so that a profile's long topic list is sent once for all causes.
+    by_code = (rates.where(F.col("fips").isNotNull()).groupBy("fips")
+                    .agg(F.collect_list(F.struct("cause_id", "value")).alias("rates")))
+    profiles = clean_profiles(tables.county_profiles(spark, data_dir)).where(F.col("topic_weights").isNotNull())
+    found = correlation.correlate_array_by_key(profiles.join(by_code, "fips"), "topic_weights", "rates", N_TOPICS)
+    every = rates.select("cause_id").distinct().withColumn("topic_id", F.explode(F.sequence(F.lit(1), F.lit(N_TOPICS))))
+    table = every.join(found, ["cause_id", "topic_id"], "left").na.fill(0, ["n"]).select("cause_id", "topic_id", "n", "r")
+    return files.written(table, job_path(spark, "topic_cause_correlations", source_tag(data_dir), "correlations"))
+
+
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 11 most negatively and 11 most positively correlated topics.
 
@@ -141,3 +156,13 @@ TOPIC_SCREEN_JOB_SQL = TOP_CORRELATIONS_SQL
 
 COMPLETE_PAIRS_SQL = f"""SELECT profile_id, pct_uninsured, self_harm_mx FROM county_profiles
 WHERE {finite_sql('pct_uninsured')} AND {finite_sql('self_harm_mx')}"""
+
+TOPIC_CAUSE_CORRELATIONS_SQL = f"""WITH {CURRENT_CTE},
+y AS (SELECT cause_id, fips, mx AS y FROM cur WHERE sex_id = 3 AND year_id = 2014 AND mx >= 0),
+cells AS (SELECT fips, unnest(topic_weights) AS x, unnest(generate_series(1, len(topic_weights))) AS topic_id
+          FROM county_profiles WHERE topic_weights IS NOT NULL),
+s AS (SELECT cause_id, topic_id, count(x) AS n,
+             CASE WHEN count(x) >= 2 AND min(x) < max(x) AND min(y) < max(y) THEN greatest(-1.0, least(1.0, corr(x, y))) END AS r
+      FROM y JOIN cells USING (fips) WHERE isfinite(x) AND topic_id <= 2000 GROUP BY ALL)
+SELECT c.cause_id, t.topic_id::INTEGER AS topic_id, coalesce(n, 0) AS n, r
+FROM (SELECT DISTINCT cause_id FROM y) c CROSS JOIN range(1, 2001) t(topic_id) LEFT JOIN s USING (cause_id, topic_id)"""
