@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.text import let, literal_array, lower_ascii, read_table, spans
+from panelspark.llm.text import let, literal_array, lower_ascii, read_table, running, spans
 
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 _LICENSE = "licen[cs]e"
@@ -145,6 +145,8 @@ def build_rules() -> tuple[Rule, ...]:
 
 
 RULES = build_rules()
+SUREST = 5  # the highest priority
+_ORDERED = "array<struct<start:int,to:int,rank:int,label:string>>"
 _DETECTION = "struct<start:int,end:int,label:string,priority:int>"
 
 
@@ -154,17 +156,15 @@ def word_line(text: Column) -> Column:
     return F.when(words == "", F.lit(" ")).otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
 
 
-def _count_words(line: Column) -> Column:
-    """Words in a stretch that starts with a space: its spaces, less one if it also ends with one."""
+def _count_spaces(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
 
 
 def word_spans(line: Column, pattern: str | Column) -> Column:
     """Matches of whole words as (start, end) in words from 0, the end exclusive."""
     bounded = F.concat(F.lit("(?<= )(?:"), F.lit(pattern), F.lit(")(?= )"))
-    return F.transform(spans(line, bounded), lambda s: let(
-        _count_words(F.substring(line, F.lit(1), s["start"])), "struct<start:int,end:int>", lambda before: F.struct(
-            (before - 1).alias("start"), (before + _count_words(s["value"])).alias("end"))))
+    # Every word has one space before it, so spaces count the words up to a match.
+    return F.transform(spans(line, bounded, measure=_count_spaces), lambda s: F.struct((s["start"] - 1).alias("start"), s["end"].alias("end")))
 
 
 def keywords(line: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -174,14 +174,14 @@ def keywords(line: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def detections(line: Column, present: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """All detections of the rules whose keyword is `present`, as an array in order of place."""
+    """All detections of the rules whose keyword is `present`, rule by rule; two rules can give the same one."""
     table = literal_array("keyword,pattern,label,priority",
                           [(r.keyword, r.pattern, r.label, r.priority) for r in rules])
     tried = F.filter(table, lambda r: F.array_contains(present, r["keyword"]))
-    return F.array_distinct(F.flatten(F.transform(tried, lambda r: F.transform(
+    return F.flatten(F.transform(tried, lambda r: F.transform(
         word_spans(line, r["pattern"]),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), r["label"].alias("label"),
-                           r["priority"].alias("priority")))))).cast(f"array<{_DETECTION}>")
+                           r["priority"].alias("priority"))))).cast(f"array<{_DETECTION}>")
 
 
 def suppress(found: Column) -> Column:
@@ -189,15 +189,19 @@ def suppress(found: Column) -> Column:
 
     In order of start, then longest, then highest priority, a detection is
     dropped exactly if it ends no later than the farthest end so far among
-    those of its priority or a higher one; `far` has that end by priority, from 1.
+    those of its priority or a higher one; `reach` has that end by priority, from 1.
     """
     ordered = F.array_sort(F.transform(found, lambda d: F.struct(
         d["start"].alias("start"), (-d["end"]).alias("to"), (-d["priority"]).alias("rank"), d["label"].alias("label"))))
-    start = F.struct(F.array_repeat(F.lit(0), F.array_max(F.transform(found, lambda d: d["priority"]))).alias("far"),
-                     F.array().cast("array<struct<start:int,to:int,rank:int,label:string>>").alias("kept"))
-    kept = F.aggregate(ordered, start, lambda acc, d: F.when(-d["to"] <= F.get(acc["far"], -d["rank"] - 1), acc).otherwise(F.struct(
-        F.transform(acc["far"], lambda f, i: F.when(i < -d["rank"], F.greatest(f, -d["to"])).otherwise(f)).alias("far"),
-        F.concat(acc["kept"], F.array(d)).alias("kept"))), lambda acc: acc["kept"])
+    levels = F.array(*[F.lit(p) for p in range(1, SUREST + 1)])
+
+    def left(rows: Column) -> Column:
+        own = F.transform(rows, lambda d: F.transform(levels, lambda p: F.when(p <= -d["rank"], -d["to"]).otherwise(F.lit(0))))
+        reach = running(own, "array<int>", lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y)), F.array(*[F.lit(0)] * SUREST))
+        return let(reach, _ORDERED, lambda far: F.filter(rows, lambda d, i: (i == 0) | (
+            -d["to"] > F.get(F.get(far, F.greatest(i - 1, F.lit(0))), -d["rank"] - 1))))
+
+    kept = F.when(F.size(found) > 0, let(ordered, _ORDERED, left)).otherwise(F.array().cast(_ORDERED))
     return F.transform(kept, lambda d: F.struct(d["start"].alias("start"), (-d["to"]).alias("end"),
                                                 d["label"].alias("label"), (-d["rank"]).alias("priority")))
 
@@ -210,11 +214,13 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     base = F.flatten(F.transform(phrases, lambda p: F.transform(
         word_spans(line, p["phrase"]), lambda s: F.struct(s["start"].alias("start"), p["label"].alias("label")))))
     none = lambda kind: F.array().cast(f"array<{kind}>")
-    return lined.select(
-        "doc_id", (_count_words(line) - 1).cast("long").alias("n_words"),
+    # In two steps, because Spark resolves no more than some hundred nested functions at once.
+    found = lined.select(
+        "doc_id", (_count_spaces(line) - 1).cast("long").alias("n_words"),
         F.when(F.contains(line, F.lit(" license ")), base).otherwise(none("struct<start:int,label:string>")).alias("base"),
         let(keywords(line, rules), f"array<{_DETECTION}>", lambda present: F.when(
-            F.size(present) > 0, suppress(detections(line, present, rules))).otherwise(none(_DETECTION))).alias("licenses"))
+            F.size(present) > 0, detections(line, present, rules)).otherwise(none(_DETECTION))).alias("licenses"))
+    return found.withColumn("licenses", suppress(F.col("licenses")).cast(f"array<{_DETECTION}>"))
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ RULES = (
     Rule("map_key", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("payment_key", r"[sr]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("login_url", r"[a-z][a-z0-9+.-]*://[^\s:/@]+:[^\s:/@]+@"),
+    Rule("login_url", r"[a-z][a-z0-9+.-]{0,30}://[^\s:/@]+:[^\s:/@]+@"),
 )
 FOUND = "array<struct<start:int,rank:int,end:int,kind:string>>"
 BASE_KINDS = ("assign", "access", "hex")

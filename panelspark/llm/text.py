@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 SPANS = "array<struct<start:int,end:int,value:string>>"
+_BLOCK = 64
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -41,31 +43,51 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced(text), " "), "")
 
 
-def spans(text: Column, pattern: str | Column, keep_group: int | Column = 0) -> Column:
+def running(values: Column, kind: str, combine: Callable[[Column, Column], Column], zero: Column) -> Column:
+    """What `combine` makes of the elements up to each place, for a filled array with elements of type `kind`.
+
+    Elements are combined in blocks, then the blocks, then each block's own
+    elements with what came before it. A single pass would have to copy its
+    results for every element, which takes minutes on texts with many matches.
+    """
+    def cut(xs: Column) -> Column:
+        each = F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / _BLOCK).cast("int"))
+        return F.transform(each, lambda b: F.slice(xs, b * _BLOCK + 1, F.lit(_BLOCK)))
+
+    def combined(held: Column) -> Column:
+        totals = F.transform(held, lambda block: F.aggregate(block, zero, combine))
+        return let(totals, f"array<{kind}>", lambda sums: F.flatten(F.transform(held, lambda block, k: let(
+            F.aggregate(F.slice(sums, F.lit(1), k), zero, combine), f"array<{kind}>", lambda before: F.transform(
+                block, lambda _, i: F.aggregate(F.slice(block, F.lit(1), i + 1), before, combine))))))
+
+    return let(let(values, f"array<array<{kind}>>", cut), f"array<{kind}>", combined)
+
+
+def spans(text: Column, pattern: str | Column, keep_group: int | Column = 0,
+          measure: Callable[[Column], Column] = F.length) -> Column:
     """Leftmost non-overlapping matches as an array of (start, end, value), in order.
 
-    Offsets count code points from 0, the end is exclusive, and `value` is the
-    text of group `keep_group`. Splitting a text at a pattern gives the pieces
-    between the matches, so their lengths place the matches without a Python
-    function. The pattern must not match the empty string.
+    Offsets count code points from 0, or whatever `measure` counts in a piece of
+    text; the end is exclusive, and `value` is the text of group `keep_group`.
+    Splitting a text at a pattern gives the pieces between the matches, so their
+    lengths place the matches without a Python function. The pattern must not
+    match the empty string.
     """
     pattern = F.lit(pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     values = found if isinstance(keep_group, int) and keep_group == 0 else F.regexp_extract_all(
         text, pattern, F.lit(keep_group))
-    zipped = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), values.alias("value"))
-    empty = F.array().cast(SPANS)
-    placed = F.aggregate(
-        zipped,
-        F.struct(F.lit(0).alias("at"), empty.alias("out")),
-        lambda acc, x: F.when(x["hit"].isNull(), acc).otherwise(F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("at"),
-            F.concat(acc["out"], F.array(F.struct(
-                (acc["at"] + F.length(x["gap"])).alias("start"),
-                (acc["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end"),
-                x["value"].alias("value")))).alias("out"))),
-        lambda acc: acc["out"])
-    return F.when(F.regexp_like(text, pattern), placed).otherwise(empty).cast(SPANS)
+    zipped = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), values.alias("value")),
+                      lambda x: x["hit"].isNotNull())
+    sized = F.transform(zipped, lambda x: F.struct(measure(x["gap"]).cast("int").alias("gap"), measure(x["hit"]).cast("int").alias("hit"),
+                                                   x["value"].alias("value")))
+
+    def placed(matches: Column) -> Column:
+        ends = running(F.transform(matches, lambda m: m["gap"] + m["hit"]), "int", lambda a, b: a + b, F.lit(0))
+        return let(ends, SPANS, lambda at: F.transform(matches, lambda m, i: F.struct(
+            (F.get(at, i) - m["hit"]).alias("start"), F.get(at, i).alias("end"), m["value"].alias("value"))))
+
+    return F.when(F.regexp_like(text, pattern), let(sized, SPANS, placed)).otherwise(F.array().cast(SPANS)).cast(SPANS)
 
 
 def add_columns(docs: DataFrame, row: str, *added: str) -> list[Column]:
