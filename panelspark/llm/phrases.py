@@ -36,7 +36,7 @@ FREQUENT = 30
 TOP = 2000
 SAMPLED = 16            # one document in so many proposes runs
 TABLE_BITS = 1 << 26    # 8 MB
-PORTION = 4_000_000     # bytes of text counted at a time
+PORTION = 1_500_000     # bytes of text counted at a time
 COUNTS = "lang string, phrase string, n long"
 _SEEN_IN_SAMPLE = 2
 _BUCKET_BITS = 1 << 15  # bits in one bucket of Spark's bitmap functions
