@@ -37,6 +37,7 @@ TOP = 2000
 SAMPLED = 16            # one document in so many proposes runs
 TABLE_BITS = 1 << 26    # 8 MB
 PORTION = 1_500_000     # bytes of text counted at a time
+ROWS = 10_000
 COUNTS = "lang string, phrase string, n long"
 _SEEN_IN_SAMPLE = 2
 _BUCKET_BITS = 1 << 15  # bits in one bucket of Spark's bitmap functions
@@ -121,13 +122,15 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byte
     yield from held.items()
 
 
-def rows_of(lang: str, runs: Runs, length: int, places: np.ndarray, least: int = 1) -> pa.RecordBatch:
+def rows_of(lang: str, runs: Runs, length: int, places: np.ndarray, least: int = 1) -> Iterator[pa.RecordBatch]:
+    """Each distinct run with its count, in small batches: their texts are the largest thing that a worker holds."""
     first, counts = runs.distinct(places, length)
-    first, counts = first[counts >= least], counts[counts >= least]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(first), pa.string()), pa.array(runs.texts(first, length), pa.binary()).cast(pa.string()),
-         pa.array(counts.astype(np.int64))],
-        names=["lang", "phrase", "n"])
+    first, counts = first[counts >= least], counts[counts >= least].astype(np.int64)
+    for low in range(0, len(first), ROWS):
+        some = first[low:low + ROWS]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(some), pa.string()), pa.array(runs.texts(some, length), pa.binary()).cast(pa.string()),
+             pa.array(counts[low:low + ROWS])], names=["lang", "phrase", "n"])
 
 
 def language_texts(docs: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def proposals(docs: DataFrame) -> DataFrame:
             runs = Runs(lang, texts)
             places = np.flatnonzero(runs.ids)
             for length in range(1, LONGEST):
-                yield rows_of(lang, runs, length, places, _SEEN_IN_SAMPLE)
+                yield from rows_of(lang, runs, length, places, _SEEN_IN_SAMPLE)
                 places = places[:-1][places[1:] == places[:-1] + 1]
 
     sampled = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLED)) == 0)
@@ -161,8 +164,7 @@ def count_runs(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None
         for lang, texts in portions(batches):
             runs = Runs(lang, texts)
             for length, places in border_runs(runs, *shared.value):
-                if len(places):
-                    yield rows_of(lang, runs, length, places)
+                yield from rows_of(lang, runs, length, places)
 
     return language_texts(docs).mapInArrow(run, COUNTS)
 
