@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,13 +110,17 @@ def border_runs(runs: Runs, proposed: np.ndarray, counted: np.ndarray | None) ->
 
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Texts by language, a few at a time."""
+    """Lines by language, a few at a time."""
     held: dict[str, list[bytes]] = {}
     size = 0
     for batch in batches:
-        for lang, text in zip(batch.column(0), batch.column(1)):
-            held.setdefault(lang.as_py(), []).append(text.as_buffer().to_pybytes())
-            size += len(held[lang.as_py()][-1])
+        step = 1 + batch.num_rows * PORTION // max(batch.nbytes, 1)
+        for low in range(0, batch.num_rows, step):
+            langs, lines = batch.slice(low, step).columns
+            for lang in langs.unique():
+                joined = _STOP.join(lines.filter(pc.equal(langs, lang)).to_pylist())
+                held.setdefault(lang.as_py(), []).append(joined)
+                size += len(joined)
             if size >= PORTION:
                 yield from held.items()
                 held, size = {}, 0
@@ -133,8 +138,11 @@ def rows_of(lang: str, runs: Runs, length: int, places: np.ndarray, least: int =
              pa.array(counts[low:low + ROWS])], names=["lang", "phrase", "n"])
 
 
-def language_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
+def language_lines(docs: DataFrame) -> DataFrame:
+    """The lines of all texts. No phrase crosses a line end, and rows of this size keep what a worker is sent small."""
+    line = F.explode(F.split(F.coalesce("text", F.lit("")), "\n"))
+    return (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), line.alias("line"))
+                .select("lang", F.encode("line", "UTF-8")))
 
 
 def summed(rows: DataFrame, least: int) -> DataFrame:
@@ -153,7 +161,7 @@ def proposals(docs: DataFrame) -> DataFrame:
                 places = places[:-1][places[1:] == places[:-1] + 1]
 
     sampled = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLED)) == 0)
-    return language_texts(sampled).mapInArrow(run, COUNTS)
+    return language_lines(sampled).mapInArrow(run, COUNTS)
 
 
 def count_runs(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
@@ -166,7 +174,7 @@ def count_runs(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None
             for length, places in border_runs(runs, *shared.value):
                 yield from rows_of(lang, runs, length, places)
 
-    return language_texts(docs).mapInArrow(run, COUNTS)
+    return language_lines(docs).mapInArrow(run, COUNTS)
 
 
 def bit_table(runs: DataFrame) -> np.ndarray:
