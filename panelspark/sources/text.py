@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
              header: bool = True, quote: str = '"') -> DataFrame:
-    """Headed CSV with a declared schema; empty fields are NULL, spaces kept.
+    """Headed CSV with a declared schema; empty fields are NULL, quoted empty ones empty texts; spaces are kept.
 
     `quote` is the quote character (also doubled to escape itself), for files
     that quote with, say, '|'.
@@ -22,16 +22,38 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", header)
                  .option("encoding", encoding).option("timestampFormat", TIMESTAMP_FORMAT)
                  .option("quote", quote).option("escape", quote)
+                 .option("nullValue", "\uffff")  # stands for unquoted empty fields while Spark reads; no text uses it
                  .option("mode", "FAILFAST").csv(path))
 
 
+def csv_line(df: DataFrame, quote: str = '"') -> Column:
+    """One CSV line per row. NULL is an empty field; empty texts, and fields with a separator, quote, line end or
+    edge space, are quoted."""
+    def quoted(text: Column) -> Column:
+        return F.concat(F.lit(quote), F.replace(text, F.lit(quote), F.lit(quote * 2)), F.lit(quote))
+
+    def field(of: T.StructField) -> Column:
+        value = df[f"`{of.name}`"]
+        if isinstance(of.dataType, T.TimestampType):
+            value = F.date_format(value, TIMESTAMP_FORMAT)
+        if isinstance(of.dataType, T.StringType):
+            value = F.when(value.rlike(rf"\A\z|\A\s|\s\z|[,\r\n\{quote}]"), quoted(value)).otherwise(value)
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    return F.concat_ws(",", *[field(f) for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", header: bool = True,
               quote: str = '"') -> None:
-    """Headed CSV with no index column; fields needing it are quoted, NULL is empty."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", header)
-       .option("encoding", encoding).option("timestampFormat", TIMESTAMP_FORMAT)
-       .option("quote", quote).option("escape", quote)
-       .option("quoteAll", False).csv(path))
+    """Headed CSV with no index column; fields needing it are quoted, also for an edge space, and NULL is empty.
+
+    Spark's writer never quotes for an edge space alone, so it is given whole lines as its only column. Its own
+    separator and quote are then code points that no text uses.
+    """
+    lines = df.select(csv_line(df, quote).alias(",".join(df.columns)))
+    (lines.write.mode("overwrite").options(**CSV_OPTIONS | {"escape": "\ufffe"}).option("header", header)
+          .option("encoding", encoding).option("sep", "\uffff").option("quote", "\ufffe")
+          .option("escapeQuotes", False).option("lineSep", "\n").csv(path))
 
 
 def read_glob(spark: SparkSession, pattern: str, schema: T.StructType,

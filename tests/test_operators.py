@@ -325,6 +325,7 @@ def test_first_in_file_order_across_splits(spark):
 
 
 def test_csv_round_trip_with_pipe_quotes_and_latin1(spark):
+    import glob
     import tempfile
 
     from panelspark.sources.text import read_csv, write_csv
@@ -336,4 +337,8 @@ def test_csv_round_trip_with_pipe_quotes_and_latin1(spark):
     write_csv(df, path, encoding="ISO-8859-1", quote="|")
     back = read_csv(spark, path, df.schema, encoding="ISO-8859-1", quote="|")
     got = sorted(tuple(r) for r in back.collect())
-    assert got[:2] == [rows[0], rows[1]] and got[2][:2] == (3, None)
+    assert got == rows
+    files = [open(f, encoding="ISO-8859-1").read().splitlines() for f in glob.glob(f"{path}/*.csv")]
+    assert all(lines[0] == "id,name,issuer" for lines in files)
+    assert sorted(line for lines in files for line in lines[1:]) == [
+        '1,Cañada County,|Acme, "Best" Health|', "2,| 01001 |,|a||b|", "3,,||"]
