@@ -19,7 +19,7 @@ HISTORY_CUTOFF = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
 
 def upsert_mortality_revisions(spark: SparkSession, data_dir: str,
                                cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the table from loads before `cutoff`, then merge each later UTC day as a batch of its own.
+    """Build the table from loads before `cutoff`, then merge each later UTC day in turn.
 
     Loads without a time count as the oldest and belong to the first table.
     """

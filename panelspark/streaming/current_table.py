@@ -1,21 +1,15 @@
 """A stored table of current values, maintained by adding batches to it.
 
-Every batch is stored in a folder of its own, named by the batch, and never
-touches the others. Rows for a batch that the table already holds are merged
-with the stored ones, so a second load of the same day adds to the first and a
-repeated one changes nothing. Readers take the latest row per key over all
-batches by the rule of `feed.current_rows`, so batches may arrive in any order.
-
-`fold` writes the current rows as a new generation and publishes it with one
-rename. A stop before the rename leaves the old generation in use. Earlier
-generations stay on disk for readers that still use them.
+A merge compares the new rows with the stored ones of the same keys and adds those
+that replace a value or bring a new key, marked with their batch. Stored files are
+never changed, so a stop in the middle loses nothing, and merging a batch again adds
+no row. Readers take the latest row per key by the rule of
+`feed.current_rows`, so batches may arrive in any order.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,66 +17,44 @@ from panelspark.operators.feed import KEY, current_rows
 from panelspark.sources.tables import MORTALITY_SCHEMA
 
 BASE = "base"
-PLACE = ("generation", "batch")
 # Declared, so that a table without any row yet can be read like any other.
-STORED_SCHEMA = T.StructType([*MORTALITY_SCHEMA.fields, T.StructField("generation", T.IntegerType()),
-                              T.StructField("batch", T.StringType())])
-COLUMNS = list(KEY) + [c for c in MORTALITY_SCHEMA.fieldNames() if c not in KEY]
-
-
-def _file_system(spark: SparkSession, path: str):
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+STORED_SCHEMA = T.StructType([*MORTALITY_SCHEMA.fields, T.StructField("batch", T.StringType())])
+VALUES = [c for c in MORTALITY_SCHEMA.fieldNames() if c not in KEY]
+COLUMNS = [*KEY, *VALUES]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, folder = _file_system(spark, path)
-    return fs.exists(folder)
-
-
-def generation(spark: SparkSession, path: str) -> int:
-    """The generation in use: the newest one, 0 for a table that was never folded."""
-    fs, folder = _file_system(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    return max((int(n.split("=")[1]) for n in names if n.startswith("generation=")), default=0)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-def _placed(rows: DataFrame, number: int, batch: Column) -> DataFrame:
-    """One row per key and batch, gathered by batch into files of a useful size."""
-    named = rows.select(*MORTALITY_SCHEMA.fieldNames(), batch.cast("string").alias("batch"))
-    return (current_rows(named, (*KEY, "batch")).withColumn("generation", F.lit(number))
-            .select(*COLUMNS, *PLACE).hint("rebalance", "batch"))
+def _write(rows: DataFrame, path: str, mode: str) -> None:
+    """The number of files follows the size of the rows."""
+    rows.select(*STORED_SCHEMA.fieldNames()).hint("rebalance").write.mode(mode).parquet(path)
 
 
 def create(rows: DataFrame, path: str) -> None:
     """Write the current rows of `rows` as a new table, replacing any at `path`."""
-    _placed(rows, 0, F.lit(BASE)).write.mode("overwrite").partitionBy(*PLACE).parquet(path)
+    _write(current_rows(rows.select(*COLUMNS)).withColumn("batch", F.lit(BASE)), path, "overwrite")
 
 
 def merge(spark: SparkSession, path: str, rows: DataFrame, batch: Column) -> None:
-    """Add rows to the table in the batches that the expression `batch` names, all in one write."""
-    number = generation(spark, path)
+    """Merge rows into the table in the batches that the expression `batch` names, in the order of the names.
+
+    All batches are compared in one job: a row is added if it beats the stored rows of
+    its key and those of the batches before, as if they were merged one by one.
+    """
     name = F.coalesce(F.nullif(batch.cast("string"), F.lit("")), F.lit("unnamed"))
-    named = rows.select(*MORTALITY_SCHEMA.fieldNames(), name.alias("batch"))
+    compared = current_rows(rows.select(*COLUMNS, name.alias("batch")), (*KEY, "batch")).withColumn("is_new", F.lit(True))
     if exists(spark, path):
-        held = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("generation") == number)
-        names = [r["batch"] for r in held.select("batch").distinct().join(named.select("batch").distinct(), "batch").collect()]
-        if names:
-            named = named.unionByName(held.where(F.col("batch").isin(names)).select(*named.columns))
-    (_placed(named, number, F.col("batch")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PLACE).parquet(path))
+        held = spark.read.schema(STORED_SCHEMA).parquet(path).join(rows.select(*KEY), list(KEY), "left_semi")
+        compared = compared.unionByName(held.withColumn("is_new", F.lit(False)))
+    rank = F.struct("loaded_at", F.col("mx").isNotNull().alias("has_rate"), "mx", *[F.col(c).alias(f"value_{c}") for c in VALUES])
+    earlier = Window.partitionBy(*KEY).orderBy("is_new", "batch").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = compared.withColumn("rank", rank).withColumn("best", F.max("rank").over(earlier))
+    _write(ranked.where(F.col("is_new") & (F.col("best").isNull() | (F.col("rank") > F.col("best")))), path, "append")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The current rows over all batches."""
-    held = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("generation") == generation(spark, path))
-    return current_rows(held.drop(*PLACE)).select(*COLUMNS)
-
-
-def fold(spark: SparkSession, path: str) -> None:
-    """Replace the batches by one base; run it between merges, when reading them all gets slow."""
-    number, staged = generation(spark, path) + 1, f"{path}/_folding-{uuid.uuid4().hex}"
-    read(spark, path).withColumn("batch", F.lit(BASE)).write.partitionBy("batch").parquet(staged)
-    fs, source = _file_system(spark, staged)
-    if not fs.rename(source, _file_system(spark, f"{path}/generation={number}")[1]):
-        raise OSError(f"could not publish generation {number} of {path}")
+    return current_rows(spark.read.schema(STORED_SCHEMA).parquet(path).select(*COLUMNS))

@@ -46,19 +46,31 @@ def test_merges_match_current_in_any_order_and_repeated(spark):
             current_table.merge(spark, path, parts[k], F.lit(k))
         current_table.merge(spark, path, parts[order[-1]], F.lit(order[-1]))
         assert as_set(current_table.read(spark, path)) == want
-        current_table.fold(spark, path)
-        current_table.merge(spark, path, parts[0], F.lit(0))
-        assert current_table.generation(spark, path) == 1
-        assert as_set(current_table.read(spark, path)) == want
 
 
-def test_merge_leaves_other_batches_alone(spark, tmp_path):
+def test_merge_adds_only_rows_that_win_and_changes_no_file(spark, tmp_path):
     rows, path = invented_feed(spark), str(tmp_path / "table")
-    current_table.create(rows, path)
-    files = lambda: {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("batch=base/*.parquet")}
+    early = rows.where("loaded_at < '2016-02-01'")
+    current_table.create(early, path)
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
     before = files()
-    current_table.merge(spark, path, rows.limit(5), F.lit("late"))
-    assert before and files() == before
+    current_table.merge(spark, path, early, F.to_date("loaded_at"))
+    assert before and before.items() <= files().items()
+    assert spark.read.parquet(path).where("batch != 'base'").isEmpty()
+    late = rows.where("loaded_at >= '2016-02-01'")
+    current_table.merge(spark, path, late, F.to_date("loaded_at"))
+    assert before.items() < files().items()
+    # Day by day in plain Python: a row is stored if it is the best of its key so far.
+    order = lambda r: (r.loaded_at, r.mx is not None, r.mx or 0.0)
+    key = lambda r: (r.location_id, r.cause_id, r.sex_id, r.year_id)
+    best, stored = {key(r): order(r) for r in feed.current_rows(early).collect()}, 0
+    days = sorted(feed.current_rows(late.withColumn("day", F.to_date("loaded_at")), (*feed.KEY, "day")).collect(), key=lambda r: r.day)
+    for r in days:
+        if key(r) not in best or order(r) > best[key(r)]:
+            best[key(r)], stored = order(r), stored + 1
+    for _ in range(2):
+        assert spark.read.parquet(path).where("batch != 'base'").count() == stored
+        current_table.merge(spark, path, late, F.to_date("loaded_at"))
 
 
 def test_second_load_of_a_day_adds_to_the_first(spark, tmp_path):
