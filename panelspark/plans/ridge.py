@@ -23,8 +23,9 @@ K = len(FEATURE_YEARS) + 1
 
 def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     comp = common.complete(spark, data_dir, common.NEOPLASMS)
-    raw = comp.select(ENTITY, *[year_value("values", y).alias(f"a{y}") for y in FEATURE_YEARS],
-                      year_value("values", LABEL_YEAR).alias("y"))
+    # One small row per county, stored because means, split and fits each read it.
+    raw = files.stored(comp.select(ENTITY, *[year_value("values", y).alias(f"a{y}") for y in FEATURE_YEARS],
+                                   year_value("values", LABEL_YEAR).alias("y")))
     return ridge.standardize(raw, [f"a{y}" for y in FEATURE_YEARS], "y", [ENTITY])
 
 
@@ -43,7 +44,7 @@ def split_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parts(spark: SparkSession, data_dir: str):
-    std = files.stored(_standardized(spark, data_dir))
+    std = _standardized(spark, data_dir)
     flagged = std.join(_split(std), ENTITY)
     train = flagged.filter("is_train")
     test = flagged.filter(~F.col("is_train"))
