@@ -50,9 +50,40 @@ def correlate_array(df: DataFrame, features: Column | str, y: Column | str, n_fe
                       pearson_from_aggs().alias("r"))
 
 
+_ROWS = 256  # rows whose features are multiplied at a time
 _SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy", "x_low", "x_high", "y_low", "y_high")
 
 
+def sums_by_key(batches: Iterator[pa.RecordBatch], n_features: int) -> dict[int, np.ndarray]:
+    """Each key's `_SUMS` (rows) over all features (columns), from batches of a features and a pairs column.
+
+    A row's values of one key are summed before they meet its features, and `_ROWS` rows are
+    multiplied at a time. So neither a key's number of values nor a batch's length needs more memory.
+    """
+    held: dict[int, np.ndarray] = {}
+    for part in (batch.slice(first, _ROWS) for batch in batches for first in range(0, batch.num_rows, _ROWS)):
+        x = part.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
+        known = ~np.isnan(x)
+        zeroed, weight = np.where(known, x, 0.0), known.astype(float)
+        squared = zeroed ** 2
+        rows = np.repeat(np.arange(len(x)), np.diff(part.column(1).offsets.to_numpy()))
+        keys, values = (f.to_numpy(zero_copy_only=False) for f in part.column(1).flatten().flatten())
+        for k in np.unique(keys):
+            row, y = rows[keys == k], values[keys == k]
+            count, total, squares = (np.bincount(row, w, len(x)) for w in (None, y, y ** 2))
+            low, high = np.full(len(x), np.nan), np.full(len(x), np.nan)
+            np.fmin.at(low, row, y)
+            np.fmax.at(high, row, y)
+            paired = known & (count > 0)[:, None]
+            found = np.stack([count @ weight, count @ zeroed, total @ weight, count @ squared, squares @ weight, total @ zeroed,
+                              *(f.reduce(np.where(paired, v, np.nan)) for f, v in (
+                                  (np.fmin, x), (np.fmax, x), (np.fmin, low[:, None]), (np.fmax, high[:, None])))])
+            old = held.get(k)
+            held[k] = found if old is None else np.concatenate([old[:6] + found[:6], [
+                (np.fmin, np.fmax)[i % 2](old[6 + i], found[6 + i]) for i in range(4)]])
+    return held
+
+
 def correlate_array_by_key(df: DataFrame, features: str, pairs: str, n_features: int, key: str = "cause_id",
                            feature_col: str = "topic_id") -> DataFrame:
     """Pearson r of every array element with the values of every key, by matrix products.
@@ -64,22 +95,7 @@ def correlate_array_by_key(df: DataFrame, features: str, pairs: str, n_features:
     tell exactly when one side does not vary.
     """
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        for batch in batches:
-            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
-            rows = np.repeat(np.arange(len(x)), np.diff(batch.column(1).offsets.to_numpy()))
-            keys, values = (f.to_numpy(zero_copy_only=False) for f in batch.column(1).flatten().flatten())
-            for k in np.unique(keys):
-                mine, y = x[rows[keys == k]], values[keys == k][:, None]
-                known = ~np.isnan(mine)
-                zeroed, weight = np.where(known, mine, 0.0), known.astype(float)
-                ys = np.where(known, y, np.nan)
-                found = np.stack([weight.sum(axis=0), zeroed.sum(axis=0), (y.T @ weight)[0], (zeroed ** 2).sum(axis=0), (y.T ** 2 @ weight)[0],
-                                  (y.T @ zeroed)[0], np.fmin.reduce(mine), np.fmax.reduce(mine), np.fmin.reduce(ys), np.fmax.reduce(ys)])
-                old = held.get(k)
-                held[k] = found if old is None else np.concatenate([old[:6] + found[:6], [
-                    (np.fmin, np.fmax)[i % 2](old[6 + i], found[6 + i]) for i in range(4)]])
-        for k, found in held.items():
+        for k, found in sums_by_key(batches, n_features).items():
             yield pa.RecordBatch.from_arrays([pa.array(np.full(n_features, k)), pa.array(np.arange(1, n_features + 1, dtype=np.int32)),
                                               *(pa.array(row, from_pandas=True) for row in found)], names=[key, feature_col, *_SUMS])
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from panelspark.operators import correlation, covariates, panel
 from panelspark.plans.covariates import EDUCATION_NORMALIZED_SQL, PLANS_NORMALIZED_SQL, regress_covariates
@@ -57,3 +59,17 @@ def test_topics_by_cause_without_variation(spark):
     n, r = got.pop((1, 4))
     assert n == 4 and math.isclose(r, float(np.corrcoef(x, y)[0, 1]))
     assert got == {(1, 1): (4, None), (1, 2): (2, None), (1, 3): (2, None), (2, 1): (2, None), (2, 2): (1, None), (2, 3): (1, None), (2, 4): (2, None)}
+
+
+def test_many_values_of_a_key_need_no_more_memory():
+    # A made-up row with 20,000 values of one cause: its features must not be copied for each of them.
+    y = np.arange(20_000.0)
+    pairs = pa.array([[{"cause_id": 1, "value": v} for v in y]], pa.list_(pa.struct([("cause_id", pa.int64()), ("value", pa.float64())])))
+    batch = pa.RecordBatch.from_arrays([pa.array([[0.5] * 499 + [None]], pa.list_(pa.float64())), pairs], names=["x", "pairs"])
+    tracemalloc.start()
+    sums = correlation.sums_by_key(iter([batch]), 500)[1]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10_000_000
+    assert np.allclose(sums[:, 0], [len(y), len(y) / 2, y.sum(), len(y) / 4, (y ** 2).sum(), y.sum() / 2, 0.5, 0.5, 0, len(y) - 1])
+    assert not sums[:6, -1].any() and np.isnan(sums[6:, -1]).all()
