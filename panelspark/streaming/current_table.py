@@ -29,8 +29,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write(rows: DataFrame, path: str, mode: str) -> None:
-    """The number of files follows the size of the rows."""
-    rows.select(*STORED_SCHEMA.fieldNames()).hint("rebalance").write.mode(mode).parquet(path)
+    rows.select(*STORED_SCHEMA.fieldNames()).write.mode(mode).parquet(path)
 
 
 def create(rows: DataFrame, path: str) -> None:
@@ -38,21 +37,31 @@ def create(rows: DataFrame, path: str) -> None:
     _write(current_rows(rows.select(*COLUMNS)).withColumn("batch", F.lit(BASE)), path, "overwrite")
 
 
+def winners(rows: DataFrame, batch: Column, held: DataFrame | None) -> DataFrame:
+    """The rows that beat the stored rows of their key and those of the batches before, with their batch.
+
+    Of stored rows only the time, the rate and a hash of all values are compared, so that their
+    texts stay where they are. A row that ties with one of other values wins too; readers choose.
+    """
+    name = F.coalesce(F.nullif(batch.cast("string"), F.lit("")), F.lit("unnamed"))
+    ranked = [*KEY, F.struct("loaded_at", F.col("mx").isNotNull().alias("has_rate"), "mx").alias("rank"), F.xxhash64(*VALUES).alias("digest")]
+    rest = F.struct(*[c for c in VALUES if c not in ("loaded_at", "mx")])
+    compared = rows.select(*ranked, F.lit(True).alias("is_new"), name.alias("batch"), rest.alias("rest"))
+    if held is not None:
+        compared = compared.unionByName(held.select(*ranked, F.lit(False).alias("is_new")), allowMissingColumns=True)
+    earlier = Window.partitionBy(*KEY).orderBy("is_new", "batch", F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
+    beside = compared.withColumn("best", F.max("rank").over(earlier)).withColumn("seen", F.collect_set("digest").over(earlier))
+    wins = F.col("best").isNull() | ((F.col("rank") >= F.col("best")) & ~F.array_contains("seen", F.col("digest")))
+    return beside.where(F.col("is_new") & wins).select(*KEY, "batch", "rank.loaded_at", "rank.mx", "rest.*")
+
+
 def merge(spark: SparkSession, path: str, rows: DataFrame, batch: Column) -> None:
     """Merge rows into the table in the batches that the expression `batch` names, in the order of the names.
 
-    All batches are compared in one job: a row is added if it beats the stored rows of
-    its key and those of the batches before, as if they were merged one by one.
+    All batches are compared in one job, as if they were merged one by one.
     """
-    name = F.coalesce(F.nullif(batch.cast("string"), F.lit("")), F.lit("unnamed"))
-    compared = current_rows(rows.select(*COLUMNS, name.alias("batch")), (*KEY, "batch")).withColumn("is_new", F.lit(True))
-    if exists(spark, path):
-        held = spark.read.schema(STORED_SCHEMA).parquet(path).join(rows.select(*KEY), list(KEY), "left_semi")
-        compared = compared.unionByName(held.withColumn("is_new", F.lit(False)))
-    rank = F.struct("loaded_at", F.col("mx").isNotNull().alias("has_rate"), "mx", *[F.col(c).alias(f"value_{c}") for c in VALUES])
-    earlier = Window.partitionBy(*KEY).orderBy("is_new", "batch").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = compared.withColumn("rank", rank).withColumn("best", F.max("rank").over(earlier))
-    _write(ranked.where(F.col("is_new") & (F.col("best").isNull() | (F.col("rank") > F.col("best")))), path, "append")
+    held = spark.read.schema(STORED_SCHEMA).parquet(path) if exists(spark, path) else None
+    _write(winners(rows, batch, held), path, "append")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

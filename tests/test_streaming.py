@@ -73,6 +73,20 @@ def test_merge_adds_only_rows_that_win_and_changes_no_file(spark, tmp_path):
         current_table.merge(spark, path, late, F.to_date("loaded_at"))
 
 
+def test_merge_shuffles_each_row_once_and_no_stored_text(spark, tmp_path):
+    rows, path = invented_feed(spark), str(tmp_path / "table")
+    current_table.create(rows, path)
+    won = current_table.winners(rows, F.to_date("loaded_at"), spark.read.parquet(path))
+    plan = won._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    # Made-up rows that tie with stored ones in time and rate, but have another name: readers choose, and only one copy is added.
+    renamed = rows.withColumn("location_name", F.lit("Zoo"))
+    for _ in range(2):
+        current_table.merge(spark, path, renamed, F.lit("renamed"))
+        assert spark.read.parquet(path).where("batch = 'renamed'").count() == len(as_set(feed.current_rows(rows)))
+    assert as_set(current_table.read(spark, path)) == as_set(feed.current_rows(renamed))
+
+
 def test_second_load_of_a_day_adds_to_the_first(spark, tmp_path):
     rows, path = invented_feed(spark), str(tmp_path / "table")
     for half in (F.hour("loaded_at") < 1, F.hour("loaded_at") >= 1):
