@@ -342,3 +342,8 @@ def test_csv_round_trip_with_pipe_quotes_and_latin1(spark):
     assert all(lines[0] == "id,name,issuer" for lines in files)
     assert sorted(line for lines in files for line in lines[1:]) == [
         '1,Cañada County,|Acme, "Best" Health|', "2,| 01001 |,|a||b|", "3,,||"]
+
+
+def test_current_rows_shuffles_the_order_once(spark):
+    plan = feed.current_rows(spark.range(2).selectExpr("id location_id", "id cause_id", "1 sex_id", "2000 year_id", "1D mx", "current_timestamp() loaded_at"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_o0" not in plan  # the load time stands there under its own name only
