@@ -30,13 +30,16 @@ def ingest_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass over the feed writes both tables: rows are partitioned by
     (valid, cause_id), so `valid=true` is the cause-partitioned table of valid
-    rows and `valid=false` the quarantine with each row's reason.
+    rows and `valid=false` the quarantine with each row's reason. Rows are brought
+    together by partition first, in portions of limited size, because a writing task
+    sorts all its rows by partition.
     """
     raw = tables.mortality(spark, data_dir)
     known = tables.causes(spark, data_dir)
     root = job_path(spark, "ingest_mortality", source_tag(data_dir))
     flagged = feed.with_reason(raw, known).withColumn("valid", F.col("reason").isNull())
-    flagged.write.mode("overwrite").partitionBy("valid", "cause_id").parquet(f"{root}/feed")
+    (flagged.hint("rebalance", "valid", "cause_id").write.mode("overwrite")
+            .partitionBy("valid", "cause_id").parquet(f"{root}/feed"))
     stored = spark.read.schema(tables.MORTALITY_SCHEMA).parquet(f"{root}/feed/valid=true")
     return stored.select(*feed.FEED_COLUMNS)
 

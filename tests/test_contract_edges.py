@@ -10,6 +10,7 @@ import pytest
 from panelspark.functions.keys import float_code_text
 from panelspark.operators import panel
 from panelspark.plans import autoregressive, covariates, feed, pooled, revisions
+from panelspark.session import job_path, source_tag
 from panelspark.sources import files
 
 
@@ -64,3 +65,20 @@ def test_reports_are_named_by_their_entity(spark, tmp_path):
         files.write_entity_reports(rows, str(tmp_path / "reports"), "id", "year", ["year", "value"], header=False)
         reports = {p.name: p.read_text() for p in tmp_path.rglob("*.csv")}
         assert reports == {"7.csv": "1980,1.0\n1981,2.0\n", "9.csv": "1980,3.0\n"}
+
+
+def test_small_reports_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id div 2 as id", "cast(id as int) as year")
+    files.write_partitioned_csv(rows, str(tmp_path / "reports"), "id", header=True, order=["year"])
+    parts = [p.name for p in tmp_path.rglob("part-*.csv")]
+    assert len(parts) == 30 and len(set(parts)) > 1
+
+
+def test_ingest_brings_a_cause_together_before_writing(spark, tmp_path):
+    # Made-up feed in four files that all hold both causes.
+    row = "0L location_id, '' location_name, 1L fips, 1101 + id % 2 cause_id, '' cause_name, 3 sex_id, '' sex, 2000 year_id, 1D mx, 1D lower, 1D upper, timestamp'2016-01-01' loaded_at"
+    spark.range(0, 40, 1, 4).selectExpr(*row.split(", ")).write.parquet(str(tmp_path / "mortality.parquet"))
+    spark.sql("SELECT 1101L cause_id, '' cause_name, 1L parent_id, 2 level").write.parquet(str(tmp_path / "causes.parquet"))
+    assert feed.ingest_mortality(spark, str(tmp_path)).count() == 20
+    stored = spark.read.parquet(job_path(spark, "ingest_mortality", source_tag(str(tmp_path)), "feed"))
+    assert stored.count() == 40 and len(stored.inputFiles()) == 2
