@@ -43,24 +43,24 @@ COUNTS = "lang string, phrase string, n long"
 _SEEN_IN_SAMPLE = 2
 _BUCKET_BITS = 1 << 15  # bits in one bucket of Spark's bitmap functions
 _STOP = b"\xff"         # stands in no UTF-8 text
-_LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _STOP * 10)
+_LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _STOP * 10)
 
 
-def word_list(texts: list[bytes]) -> list[bytes]:
-    """The words of all texts in order, with a stop before each piece and at the end."""
-    joined = _STOP.join([b"", *texts, b""]).translate(_LETTERS)
-    return joined.replace(_STOP, b" " + _STOP + b" ").split()
+def numbered_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and the numbers of all words in order, with a stop (0) before each piece and at the end."""
+    joined = _STOP.join([b"", *texts, b""]).translate(_LETTERS).replace(_STOP, b" " + _STOP + b" ")
+    words = pc.split_pattern(pa.array([joined[1:]], pa.large_binary()), b" ").flatten().dictionary_encode()
+    numbers = words.indices.to_numpy()
+    return words.dictionary, numbers[numbers != words.dictionary.index(b"").as_py()]
 
 
 class Runs:
     """All word runs of some texts in one language, by the place of their first word."""
 
     def __init__(self, lang: str, texts: list[bytes]):
-        words = word_list(texts)
-        self.names = [_STOP, *(set(words) - {_STOP})]
-        number = dict(zip(self.names, range(len(self.names))))
-        self.ids = np.fromiter(map(number.__getitem__, words), dtype=np.int64, count=len(words))
-        self.hashes = np.fromiter(map(zlib.crc32, self.names), dtype=np.uint64, count=len(self.names))[self.ids]
+        self.names, numbers = numbered_words(texts)
+        self.ids = numbers.astype(np.int64)
+        self.hashes = np.fromiter(map(zlib.crc32, self.names.to_numpy(zero_copy_only=False)), dtype=np.uint64, count=len(self.names))[self.ids]
         self.seed = np.uint64(zlib.crc32(lang.encode()) + 1)
 
     def bits(self, places: np.ndarray, length: int) -> np.ndarray:
@@ -81,9 +81,9 @@ class Runs:
         _, first, counts = np.unique(code, return_index=True, return_counts=True)
         return places[first], counts
 
-    def texts(self, places: np.ndarray, length: int) -> list[bytes]:
-        columns = [[self.names[i] for i in self.ids[places + k].tolist()] for k in range(length)]
-        return [b" ".join(run) for run in zip(*columns)] if length > 1 else columns[0]
+    def texts(self, places: np.ndarray, length: int) -> pa.Array:
+        words = [self.names.take(pa.array(self.ids[places + k])) for k in range(length)]
+        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).cast(pa.string())
 
 
 def marked(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -134,7 +134,7 @@ def rows_of(lang: str, runs: Runs, length: int, places: np.ndarray, least: int =
     for low in range(0, len(first), ROWS):
         some = first[low:low + ROWS]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(some), pa.string()), pa.array(runs.texts(some, length), pa.binary()).cast(pa.string()),
+            [pa.array([lang] * len(some), pa.string()), runs.texts(some, length),
              pa.array(counts[low:low + ROWS])], names=["lang", "phrase", "n"])
 
 

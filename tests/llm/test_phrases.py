@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from panelspark.llm import phrases
@@ -65,3 +66,11 @@ def test_products_beyond_64_bits(spark):
                                  "lang string, phrase string, words int, n long")
     got = {r["phrase"]: r["score"] for r in phrases.score_phrases(runs).collect()}
     assert got == {"a b": 2_000_000 * (big - 1) // (2 * big + 1), "b b": 0}
+
+
+def test_words_are_numbered_without_a_python_object_each():
+    # Made-up texts with odd white space, an empty one and a control character inside a word.
+    names, numbers = phrases.numbered_words([b"\tA  b,a\x1cb\t", b"", b"B a."])
+    assert [names[i].as_py() for i in numbers.tolist()] == [b"\xff", b"a", b"b", b"\xff", b"a\x1cb", b"\xff", b"\xff", b"b", b"a", b"\xff", b"\xff"]
+    runs = phrases.Runs("en", [b"One two  three"])
+    assert runs.texts(np.array([1, 2]), 2).to_pylist() == ["one two", "two three"] and runs.texts(np.array([3]), 1).to_pylist() == ["three"]
