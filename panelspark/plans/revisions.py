@@ -24,13 +24,22 @@ def upsert_mortality_revisions(spark: SparkSession, data_dir: str,
     Loads without a time count as the oldest and belong to the first table.
     """
     table = job_path(spark, "upsert_mortality_revisions", source_tag(data_dir), "table")
-    feed = tables.mortality(spark, data_dir)
-    later = F.coalesce(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp"), F.lit(False))
-    current_table.create(feed.filter(~later), table)
-    current_table.merge(spark, table, feed.filter(later), utc_day("loaded_at"))
+    first, later = split_loads(tables.mortality(spark, data_dir), cutoff)
+    current_table.create(first, table)
+    current_table.merge(spark, table, later, utc_day("loaded_at"))
     return current_table.read(spark, table)
 
 
+def split_loads(feed: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows loaded before `cutoff` or without a time, and those loaded later.
+
+    Both conditions compare the bare column, so that Parquet skips files and row groups
+    whose loads all belong to the other part.
+    """
+    loaded, start = F.col("loaded_at"), F.lit(cutoff).cast("timestamp")
+    return feed.filter(loaded.isNull() | (loaded < start)), feed.filter(loaded >= start)
+
+
 def _stream(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
     """The feed as a stream, and the folder for the job's state."""
     source = tables.table_path(data_dir, "mortality")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -87,6 +88,20 @@ def test_merge_shuffles_each_row_once_and_no_stored_text(spark, tmp_path):
     assert as_set(current_table.read(spark, path)) == as_set(feed.current_rows(renamed))
 
 
+def test_parts_of_the_feed_are_split_while_scanning(spark, tmp_path):
+    rows = invented_feed(spark)
+    untimed = rows.limit(3).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    rows.union(untimed).write.parquet(str(tmp_path / "feed"))
+    stored = spark.read.schema(DDL).parquet(str(tmp_path / "feed"))
+    cutoff = dt.datetime(2016, 2, 1, tzinfo=dt.timezone.utc)
+    first, later = revisions.split_loads(stored, cutoff)
+    assert Counter(later.collect()) == Counter(rows.where("loaded_at >= '2016-02-01'").collect())
+    assert first.count() + later.count() == stored.count() and first.where("loaded_at IS NULL").count() == 3
+    for part, pushed in ((first, "Or(IsNull(loaded_at),LessThan(loaded_at,"), (later, "GreaterThanOrEqual(loaded_at,")):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert pushed in plan.partition("PushedFilters:")[2]
+
+
 def test_second_load_of_a_day_adds_to_the_first(spark, tmp_path):
     rows, path = invented_feed(spark), str(tmp_path / "table")
     for half in (F.hour("loaded_at") < 1, F.hour("loaded_at") >= 1):
