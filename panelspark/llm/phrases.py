op13_phrases: count rare word runs by hash, and build texts only of frequent ones

Symptom: The first pass over a corpus sent the text of every word run that could be frequent to the shuffle, though over 95 % of the distinct runs are rare.
Evidence: Over 0.51 GB that pass wrote 71 million runs (1259 MB) and took 164 of 435 task seconds; its largest task held 352 MB.
Fix: The passes that search for frequent runs count 40-bit hashes. A last pass counts by text what was frequent by hash, so that the counts stay exact. There are as many passes as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1116 -> 1048 s, shuffle 1.76 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.05 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 10916 -> 8260 s, shuffle 21.20 -> 17.52 GB, spill 10.77 -> 7.72 GB, read 36.62 -> 30.45 GB, longest task 133 -> 74 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 0.6 GB of input CPU 512 -> 379 s, shuffle 0.44 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.89 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -6,12 +6,16 @@ Toivonen's method. A sample of the documents proposes word runs. A full pass the
 counts these and their negative border: all runs that are not proposed, but whose
 two longest parts are. Border runs that turn out frequent are proposed too, and
 another pass counts the new border, until nothing new is frequent. Since no run is
-more frequent than its parts, no frequent one is missed, however poor the sample;
-it only saves passes, and there are at most five (`LONGEST` and one).
+more frequent than its parts, no frequent one is missed, however poor the sample.
+
+Most runs of a corpus are rare, so these passes count them by hash and never build
+their texts. A last pass counts by text what was frequent by hash, and the runs of
+`LONGEST` words made of it. There are at most `LONGEST` passes after the sample.
 
 The proposed runs are kept as bits of a table of fixed size (`TABLE_BITS`), placed
 by hash, so what the workers receive does not grow with the corpus. Runs that share
-a bit are counted needlessly, never wrongly: the counts are sums by the run's text.
+a bit or a hash are counted needlessly, never wrongly: the last counts are sums by
+the run's text.
 
 NULL texts are empty, and a NULL language counts as `und`. Repeated rows count
 each. Empty tables and texts without frequent phrases give an empty result. Other
@@ -37,9 +41,11 @@ FREQUENT = 30
 TOP = 2000
 SAMPLED = 16            # one document in so many proposes runs
 TABLE_BITS = 1 << 26    # 8 MB
+HASH_BITS = 40          # a longer hash costs more shuffle, a shorter one lets more rare runs share a count
 PORTION = 1_500_000     # bytes of text counted at a time
 ROWS = 10_000
 COUNTS = "lang string, phrase string, n long"
+HASH_COUNTS = "run long, n long"
 _SEEN_IN_SAMPLE = 2
 _BUCKET_BITS = 1 << 15  # bits in one bucket of Spark's bitmap functions
 _STOP = b"\xff"         # stands in no UTF-8 text
@@ -63,13 +69,13 @@ class Runs:
         self.hashes = np.fromiter(map(zlib.crc32, self.names.to_numpy(zero_copy_only=False)), dtype=np.uint64, count=len(self.names))[self.ids]
         self.seed = np.uint64(zlib.crc32(lang.encode()) + 1)
 
-    def bits(self, places: np.ndarray, length: int) -> np.ndarray:
-        """The table bit of the run of `length` words at each place."""
+    def hashed(self, places: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the run of `length` words at each place."""
         mixed = np.full(len(places), self.seed)
         for k in range(length):
             mixed = (mixed ^ self.hashes[places + k]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
-        return (mixed % np.uint64(TABLE_BITS)).astype(np.int64)
+        return mixed & np.uint64((1 << HASH_BITS) - 1)
 
     def distinct(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """One place of each distinct run among those at `places`, and how often it stands there."""
@@ -86,29 +92,40 @@ class Runs:
         return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).cast(pa.string())
 
 
-def marked(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def marked(table: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    bits = (hashed & np.uint64(TABLE_BITS - 1)).astype(np.int64)
     return (table[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
 
 
-def border_runs(runs: Runs, proposed: np.ndarray, counted: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
-    """Places of all runs of each length whose two longest parts are proposed, without those already counted.
+def border_runs(runs: Runs, proposed: np.ndarray, counted: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Hashes of all runs below the longest whose two longest parts are proposed, without those already counted.
 
     `counted` is the table of the pass before, None in the first pass. Single words have no parts.
     """
     places = np.flatnonzero(runs.ids)
     old = np.full(len(places), counted is not None)
-    for length in range(1, LONGEST + 1):
-        yield length, places[~old]
-        if length == LONGEST or not len(places):
+    for length in range(1, LONGEST):
+        hashed = runs.hashed(places, length)
+        yield hashed[~old]
+        if length == LONGEST - 1:
             return
-        bits = runs.bits(places, length)
-        known = marked(proposed, bits)
-        before = marked(counted, bits) & old if counted is not None else np.zeros(len(places), dtype=bool)
+        known = marked(proposed, hashed)
+        before = marked(counted, hashed) & old if counted is not None else np.zeros(len(places), dtype=bool)
         # A run is one word longer than the two that begin at its first and at its second word.
         following = (places[1:] == places[:-1] + 1) & known[1:] & known[:-1]
         places, old = places[:-1][following], (before[1:] & before[:-1])[following]
 
 
+def frequent_places(runs: Runs, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of the runs of each length that the table holds, and of the longest runs whose two longest parts it holds."""
+    places = np.flatnonzero(runs.ids)
+    for length in range(1, LONGEST + 1):
+        if length < LONGEST:
+            places = places[marked(frequent, runs.hashed(places, length))]
+        yield length, places
+        places = places[:-1][places[1:] == places[:-1] + 1]
+
+
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """Lines by language, a few at a time."""
     held: dict[str, list[bytes]] = {}
@@ -127,10 +144,16 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byte
     yield from held.items()
 
 
-def rows_of(lang: str, runs: Runs, length: int, places: np.ndarray, least: int = 1) -> Iterator[pa.RecordBatch]:
+def hash_counts(hashed: np.ndarray, least: int = 1) -> pa.RecordBatch:
+    """Each distinct hash with its count."""
+    run, counts = np.unique(hashed, return_counts=True)
+    often = counts >= least
+    return pa.RecordBatch.from_arrays([pa.array(run[often].view(np.int64)), pa.array(counts[often])], names=["run", "n"])
+
+
+def rows_of(lang: str, runs: Runs, length: int, places: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each distinct run with its count, in small batches: their texts are the largest thing that a worker holds."""
     first, counts = runs.distinct(places, length)
-    first, counts = first[counts >= least], counts[counts >= least].astype(np.int64)
     for low in range(0, len(first), ROWS):
         some = first[low:low + ROWS]
         yield pa.RecordBatch.from_arrays(
@@ -151,46 +174,49 @@ def summed(rows: DataFrame, least: int) -> DataFrame:
 
 
 def proposals(docs: DataFrame) -> DataFrame:
-    """Runs of the sampled documents that were seen twice within one portion."""
+    """Runs of the sampled documents that were seen twice within one portion, by hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in portions(batches):
             runs = Runs(lang, texts)
             places = np.flatnonzero(runs.ids)
             for length in range(1, LONGEST):
-                yield from rows_of(lang, runs, length, places, _SEEN_IN_SAMPLE)
+                yield hash_counts(runs.hashed(places, length), _SEEN_IN_SAMPLE)
                 places = places[:-1][places[1:] == places[:-1] + 1]
 
     sampled = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLED)) == 0)
-    return language_lines(sampled).mapInArrow(run, COUNTS)
+    return language_lines(sampled).mapInArrow(run, HASH_COUNTS)
 
 
 def count_runs(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
-    """Exact counts of all proposed runs and their border, without those that `counted` led to before."""
+    """Counts by hash of all proposed runs and their border, without those that `counted` led to before."""
     shared = docs.sparkSession.sparkContext.broadcast((proposed, counted))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in portions(batches):
+            for hashed in border_runs(Runs(lang, texts), *shared.value):
+                yield hash_counts(hashed)
+
+    return language_lines(docs).mapInArrow(run, HASH_COUNTS).groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def count_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Exact counts of the runs that the table holds, and of the longest runs made of them."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in portions(batches):
             runs = Runs(lang, texts)
-            for length, places in border_runs(runs, *shared.value):
+            for length, places in frequent_places(runs, shared.value):
                 yield from rows_of(lang, runs, length, places)
 
     return language_lines(docs).mapInArrow(run, COUNTS)
 
 
 def bit_table(runs: DataFrame) -> np.ndarray:
-    """The bits of all runs but the longest, in a table of fixed size; they are gathered in buckets of four kilobytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in portions(batches):
-            pieces = Runs(lang, texts)
-            stops = np.flatnonzero(pieces.ids == 0)
-            for length in range(1, LONGEST):
-                bits = pieces.bits(stops[:-1][np.diff(stops) == length + 1] + 1, length)
-                yield pa.RecordBatch.from_arrays([pa.array(bits)], names=["bit"])
-
-    place = F.col("bit") + 1  # Spark's buckets count from 1
+    """The bits of all runs in a table of fixed size; they are gathered in buckets of four kilobytes."""
+    place = F.col("run").bitwiseAND(TABLE_BITS - 1) + 1  # Spark's buckets count from 1
     table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
-    set_bits = runs.select("lang", F.encode("phrase", "UTF-8")).mapInArrow(run, "bit long")
-    buckets = (set_bits.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+    buckets = (runs.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow())
     for bucket, bits in zip(buckets.column("bucket").to_pylist(), buckets.column("bits").to_pylist()):
         start = (bucket - 1) * _BUCKET_BITS // 8
@@ -200,14 +226,15 @@ def bit_table(runs: DataFrame) -> np.ndarray:
 
 def frequent_runs(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """lang, phrase, words and n of every run of one to four words that occurs at least `frequent` times."""
-    proposed, counted, found = bit_table(proposals(docs)), None, None
-    while True:
-        new = stored(summed(count_runs(docs, proposed, counted), frequent))
-        found = new if found is None else found.union(new)
-        grown = proposed | bit_table(new)
-        if (grown == proposed).all():
-            return found
-        proposed, counted = grown, proposed
+    proposed, counted = bit_table(proposals(docs)), None
+    found = np.zeros_like(proposed)
+    for _ in range(1, LONGEST):  # each pass completes the runs of one more word
+        new = bit_table(count_runs(docs, proposed, counted).where(F.col("n") >= frequent))
+        found |= new
+        proposed, counted = proposed | new, proposed
+        if (proposed == counted).all():
+            break
+    return summed(count_texts(docs, found), frequent)
 
 
 def part(first: Column | int, length: Column | int) -> Column:

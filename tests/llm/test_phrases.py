@@ -56,6 +56,15 @@ def test_phrases_match_a_plain_count(spark, rows, monkeypatch, sampled, frequent
     assert sorted(map(tuple, got.collect())) == want and len(want) > 50
 
 
+def test_rare_runs_are_counted_by_hash_and_texts_exactly(spark, rows):
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string").repartition(3)
+    none, every = (np.full(phrases.TABLE_BITS // 8, bits, dtype=np.uint8) for bits in (0, 255))
+    assert phrases.count_runs(docs, none, None).dtypes == [("run", "bigint"), ("n", "bigint")]
+    # A full table is the worst case of runs that share a bit: all are counted, and only the frequent ones stay.
+    counted = phrases.summed(phrases.count_texts(docs, every), 30).collect()
+    assert len(counted) > 50 and set(counted) == set(phrases.frequent_runs(docs, 30).collect())
+
+
 def test_phrases_of_an_empty_table(no_docs):
     assert phrases.mine(no_docs).count() == 0
 
