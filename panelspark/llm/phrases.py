op13_phrases: count proposed word runs once, by text

Symptom: Runs that the sample had proposed were counted twice, by hash in the first full pass and by text in the last.
Evidence: Over 0.51 GB the first pass wrote 70 million hashed runs (647 MB), many of them proposed ones that the last pass counts exactly anyway.
Fix: The passes before the last count only the border, the runs that are not proposed yet. The last pass takes all proposed runs, so a table of its own for the frequent ones is gone.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1116 -> 1048 s, shuffle 1.76 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.05 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 10916 -> 8260 s, shuffle 21.20 -> 17.52 GB, spill 10.77 -> 7.72 GB, read 36.62 -> 30.45 GB, longest task 133 -> 74 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 0.6 GB of input CPU 512 -> 379 s, shuffle 0.44 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.89 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -3,14 +3,14 @@
 Texts are cut into pieces at punctuation and line ends, and a phrase is a run of
 two to four words inside a piece. Which phrases are frequent is found as in
 Toivonen's method. A sample of the documents proposes word runs. A full pass then
-counts these and their negative border: all runs that are not proposed, but whose
-two longest parts are. Border runs that turn out frequent are proposed too, and
-another pass counts the new border, until nothing new is frequent. Since no run is
-more frequent than its parts, no frequent one is missed, however poor the sample.
+counts their negative border: all runs that are not proposed, but whose two longest
+parts are. Border runs that turn out frequent are proposed too, and another pass
+counts the new border, until nothing new is frequent. Since no run is more frequent
+than its parts, no frequent one is missed, however poor the sample.
 
-Most runs of a corpus are rare, so these passes count them by hash and never build
-their texts. A last pass counts by text what was frequent by hash, and the runs of
-`LONGEST` words made of it. There are at most `LONGEST` passes after the sample.
+Most border runs are rare, so they are counted by hash and their texts never built.
+A last pass counts the proposed runs by text, and the runs of `LONGEST` words made
+of them. There are at most `LONGEST` passes after the sample.
 
 The proposed runs are kept as bits of a table of fixed size (`TABLE_BITS`), placed
 by hash, so what the workers receive does not grow with the corpus. Runs that share
@@ -98,7 +98,7 @@ def marked(table: np.ndarray, hashed: np.ndarray) -> np.ndarray:
 
 
 def border_runs(runs: Runs, proposed: np.ndarray, counted: np.ndarray | None) -> Iterator[np.ndarray]:
-    """Hashes of all runs below the longest whose two longest parts are proposed, without those already counted.
+    """Hashes of the runs below the longest that are not proposed, but whose two longest parts are, without those already counted.
 
     `counted` is the table of the pass before, None in the first pass. Single words have no parts.
     """
@@ -106,22 +106,20 @@ def border_runs(runs: Runs, proposed: np.ndarray, counted: np.ndarray | None) ->
     old = np.full(len(places), counted is not None)
     for length in range(1, LONGEST):
         hashed = runs.hashed(places, length)
-        yield hashed[~old]
-        if length == LONGEST - 1:
-            return
         known = marked(proposed, hashed)
+        yield hashed[~(known | old)]
         before = marked(counted, hashed) & old if counted is not None else np.zeros(len(places), dtype=bool)
         # A run is one word longer than the two that begin at its first and at its second word.
         following = (places[1:] == places[:-1] + 1) & known[1:] & known[:-1]
         places, old = places[:-1][following], (before[1:] & before[:-1])[following]
 
 
-def frequent_places(runs: Runs, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Places of the runs of each length that the table holds, and of the longest runs whose two longest parts it holds."""
+def proposed_places(runs: Runs, proposed: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of the proposed runs of each length, and of the longest runs whose two longest parts are proposed."""
     places = np.flatnonzero(runs.ids)
     for length in range(1, LONGEST + 1):
         if length < LONGEST:
-            places = places[marked(frequent, runs.hashed(places, length))]
+            places = places[marked(proposed, runs.hashed(places, length))]
         yield length, places
         places = places[:-1][places[1:] == places[:-1] + 1]
 
@@ -188,7 +186,7 @@ def proposals(docs: DataFrame) -> DataFrame:
 
 
 def count_runs(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
-    """Counts by hash of all proposed runs and their border, without those that `counted` led to before."""
+    """Counts by hash of the border of the proposed runs, without those that `counted` led to before."""
     shared = docs.sparkSession.sparkContext.broadcast((proposed, counted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,14 +197,14 @@ def count_runs(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None
     return language_lines(docs).mapInArrow(run, HASH_COUNTS).groupBy("run").agg(F.sum("n").alias("n"))
 
 
-def count_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Exact counts of the runs that the table holds, and of the longest runs made of them."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def count_texts(docs: DataFrame, proposed: np.ndarray) -> DataFrame:
+    """Exact counts of the proposed runs, and of the longest runs made of them."""
+    shared = docs.sparkSession.sparkContext.broadcast(proposed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in portions(batches):
             runs = Runs(lang, texts)
-            for length, places in frequent_places(runs, shared.value):
+            for length, places in proposed_places(runs, shared.value):
                 yield from rows_of(lang, runs, length, places)
 
     return language_lines(docs).mapInArrow(run, COUNTS)
@@ -227,14 +225,12 @@ def bit_table(runs: DataFrame) -> np.ndarray:
 def frequent_runs(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """lang, phrase, words and n of every run of one to four words that occurs at least `frequent` times."""
     proposed, counted = bit_table(proposals(docs)), None
-    found = np.zeros_like(proposed)
     for _ in range(1, LONGEST):  # each pass completes the runs of one more word
         new = bit_table(count_runs(docs, proposed, counted).where(F.col("n") >= frequent))
-        found |= new
         proposed, counted = proposed | new, proposed
         if (proposed == counted).all():
             break
-    return summed(count_texts(docs, found), frequent)
+    return summed(count_texts(docs, proposed), frequent)
 
 
 def part(first: Column | int, length: Column | int) -> Column:
