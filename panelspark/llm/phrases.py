op13_phrases: total the words in the last pass instead of reading all documents again

Symptom: The number of words of each language came from a scan of its own over all documents.
Evidence: Over 0.51 GB that scan took 55 of 429 task seconds.
Fix: The last counting pass, which splits all texts into words anyway, also returns how many there are, as the count of the empty phrase.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1116 -> 1048 s, shuffle 1.76 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.05 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 10916 -> 8260 s, shuffle 21.20 -> 17.52 GB, spill 10.77 -> 7.72 GB, read 36.62 -> 30.45 GB, longest task 133 -> 74 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 0.6 GB of input CPU 512 -> 379 s, shuffle 0.44 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.89 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -198,12 +198,13 @@ def count_runs(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None
 
 
 def count_texts(docs: DataFrame, proposed: np.ndarray) -> DataFrame:
-    """Exact counts of the proposed runs, and of the longest runs made of them."""
+    """Exact counts of the proposed runs and of the longest runs made of them; the empty phrase has the number of all words."""
     shared = docs.sparkSession.sparkContext.broadcast(proposed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in portions(batches):
             runs = Runs(lang, texts)
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [""], "n": [int(np.count_nonzero(runs.ids))]})
             for length, places in proposed_places(runs, shared.value):
                 yield from rows_of(lang, runs, length, places)
 
@@ -223,7 +224,10 @@ def bit_table(runs: DataFrame) -> np.ndarray:
 
 
 def frequent_runs(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
-    """lang, phrase, words and n of every run of one to four words that occurs at least `frequent` times."""
+    """lang, phrase, words and n of every run of one to four words that occurs at least `frequent` times.
+
+    The empty phrase has the number of all words of its language, if there are so many.
+    """
     proposed, counted = bit_table(proposals(docs)), None
     for _ in range(1, LONGEST):  # each pass completes the runs of one more word
         new = bit_table(count_runs(docs, proposed, counted).where(F.col("n") >= frequent))
@@ -272,11 +276,9 @@ def score_phrases(runs: DataFrame, top: int = TOP) -> DataFrame:
 
 def mine(docs: DataFrame, frequent: int = FREQUENT, top: int = TOP) -> DataFrame:
     """lang, rank, phrase, a, l, r, n and score of each language's firmest phrases."""
-    runs = frequent_runs(docs, frequent)
-    words = F.regexp_count(F.translate("text", ".,;:!?\n\x0b\x0c\r", " " * 10), F.lit(r"[^\x20\x09]+"))
-    totals = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(words, F.lit(0)).alias("n"))
-                  .groupBy("lang").agg(F.sum("n").cast("long").alias("n")))
-    return (score_phrases(stored(runs), top).join(totals, "lang")
+    runs = stored(frequent_runs(docs, frequent))
+    totals = runs.where("phrase = ''").select("lang", "n")
+    return (score_phrases(runs, top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 

@@ -65,6 +65,14 @@ def test_rare_runs_are_counted_by_hash_and_texts_exactly(spark, rows):
     assert len(counted) > 50 and set(counted) == set(phrases.frequent_runs(docs, 30).collect())
 
 
+def test_word_totals_do_not_read_the_documents_again(spark, rows, tmp_path):
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    mined = phrases.mine(docs)
+    assert mined.inputFiles() and not set(mined.inputFiles()) & set(docs.inputFiles())
+
+
 def test_phrases_of_an_empty_table(no_docs):
     assert phrases.mine(no_docs).count() == 0
 
